@@ -10,6 +10,14 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """Text of the SQL statement ``<name>.sql`` shipped beside the pipelines."""
+def _sql_file(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql(name: str) -> str:
+    """Text of the SQL statement ``<name>.sql`` shipped beside the pipelines.
+
+    ``{feature_views}`` in a statement stands for the shared view definitions
+    of ``feature_views.sql``.
+    """
+    return _sql_file(name).replace("{feature_views}", _sql_file("feature_views"))

@@ -84,3 +84,72 @@ def track_stats_daily_increment(spark: SparkSession, tables_dir: str, day: date
         read_table(spark, tables_dir, "plays"), read_table(spark, tables_dir, "genre_codes"), day
     )
     return views.replace_snapshot(store, TRACK_STATS, rows, day)
+
+
+# -- point-in-time training data ---------------------------------------------------
+
+
+def _views_and_labels(spark: SparkSession, tables_dir: str):
+    from skipwise.sources.plays import labels
+
+    plays = read_table(spark, tables_dir, "plays")
+    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
+    return rows, labels(plays)
+
+
+def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the point-in-time training set, write it, and return the written table."""
+    from skipwise.plans import training
+
+    store = _setup(spark)
+    rows, lab = _views_and_labels(spark, tables_dir)
+    path = store.publish(training.training_set(lab, rows), "training_set")
+    return spark.read.parquet(path)
+
+
+def capped_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows for the 10,000 labels with the smallest event ids."""
+    from skipwise.plans import training
+
+    _setup(spark)
+    rows, lab = _views_and_labels(spark, tables_dir)
+    return training.training_set(training.capped(lab), rows)
+
+
+def user_skip_rate_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each play with its listener's trailing-week skip features as known at play time."""
+    from skipwise.plans import training
+    from skipwise.sources.plays import labels
+
+    _setup(spark)
+    plays = read_table(spark, tables_dir, "plays")
+    return training.user_skip_rate_as_of(labels(plays), views.build_user_stats(plays))
+
+
+def skew_free_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each play with its track's plays and skips in exactly the preceding hour."""
+    from skipwise.plans import training
+    from skipwise.sources.plays import labels, used_events
+
+    _setup(spark)
+    plays = read_table(spark, tables_dir, "plays")
+    return training.skew_free_counts(labels(plays), used_events(plays, ["track_id"], ["skipped"]))
+
+
+def request_point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests with the offline features as they stood at request time."""
+    from skipwise.plans import training
+
+    _setup(spark)
+    plays = read_table(spark, tables_dir, "plays")
+    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
+    return training.request_features(read_table(spark, tables_dir, "predict_requests"), rows)
+
+
+def feature_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of labels per day that found each view's row within its time to live."""
+    from skipwise.plans import training
+
+    _setup(spark)
+    rows, lab = _views_and_labels(spark, tables_dir)
+    return training.coverage_by_day(training.training_set(lab, rows, keep_matches=True))

@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -52,6 +53,8 @@ def _normalise(pdf, columns):
 
     pdf = pdf[columns].copy()
     for c in columns:
+        if pdf[c].dtype == object and any(isinstance(v, datetime.date) for v in pdf[c].dropna()[:1]):
+            pdf[c] = pd.to_datetime(pdf[c])
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):
             s = pdf[c]
             if getattr(s.dt, "tz", None) is None:

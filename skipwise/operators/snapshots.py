@@ -138,7 +138,7 @@ def sliding_hour_counts(events: DataFrame, key: str, length_minutes: int = 60) -
         key, "minute", F.explode(offsets).alias("ahead"), "plays", "skips"
     ).select(
         key,
-        F.timestamp_micros(F.unix_micros("minute") + F.col("ahead") * 60_000_000).alias(TS),
+        F.timestamp_micros(F.unix_micros("minute") + F.col("ahead").cast("bigint") * 60_000_000).alias(TS),
         "plays",
         "skips",
     )

@@ -153,3 +153,70 @@ def feature_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     _setup(spark)
     rows, lab = _views_and_labels(spark, tables_dir)
     return training.coverage_by_day(training.training_set(lab, rows, keep_matches=True))
+
+
+# -- ingestion ------------------------------------------------------------------------
+
+
+def play_table_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collapse repeated plays and split valid events from rejected ones with a reason."""
+    from skipwise.plans.ingest import split_validated
+    from skipwise.sources.plays import validate_plays
+
+    store = _setup(spark)
+    path = split_validated(store, validate_plays(read_table(spark, tables_dir, "plays")))
+    cols = ["event_id", "user_id", "track_id", "genre", "event_timestamp", "played_ms",
+            "track_len_ms", "skipped", "device", "copies", "reason"]
+    return spark.read.parquet(path).select(*cols)
+
+
+def events_to_plays_adapter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generic event table mapped to play events."""
+    from skipwise.sources.plays import events_to_plays
+
+    _setup(spark)
+    return events_to_plays(read_table(spark, tables_dir, "events"))
+
+
+def play_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play messages decoded into typed events or rejected with a reason."""
+    from skipwise.sources.messages import decode_plays
+
+    _setup(spark)
+    return decode_plays(read_table(spark, tables_dir, "play_messages"))
+
+
+def play_event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays as keyed JSON messages, written to a message file sink and returned."""
+    from skipwise.sources.messages import publish_plays
+
+    store = _setup(spark)
+    path = store.publish(publish_plays(read_table(spark, tables_dir, "plays")), "play_topic_replay")
+    return spark.read.parquet(path)
+
+
+def track_sliding_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track, plays and skips in the hour before every whole minute."""
+    from skipwise.operators.snapshots import sliding_hour_counts
+    from skipwise.sources.plays import used_events
+
+    _setup(spark)
+    events = used_events(read_table(spark, tables_dir, "plays"), ["track_id"], ["skipped"])
+    return sliding_hour_counts(events, "track_id").select(
+        "track_id",
+        "event_timestamp",
+        F.col("plays").alias("track_plays_last_1h"),
+        F.col("skips").alias("track_skips_last_1h"),
+    )
+
+
+def archived_plays_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the topic table by date and hour, then rebuild hourly track counts from the archive."""
+    from skipwise.plans.ingest import hourly_counts_from_archive
+    from skipwise.sources.archive import write_archive
+
+    store = _setup(spark)
+    archive = f"{store.root}/play_archive/{store.new_version()}"
+    write_archive(read_table(spark, tables_dir, "play_messages"), archive)
+    rows = hourly_counts_from_archive(spark, archive)
+    return views.publish_view(store, TRACK_REALTIME, rows)

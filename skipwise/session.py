@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 STORE_SUBDIR = "skipwise-store"
@@ -18,6 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables, model files and streaming checkpoints live below it, so
     every executor can read them and they survive the loss of any machine.
+    Only a local-mode session without the setting gets a scratch folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -25,6 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session may use a fresh scratch folder; a cluster may not.
+        scratch = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(scratch)
+        return scratch
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(HDFS, object store or a mount every executor sees)"

@@ -220,3 +220,50 @@ def archived_plays_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archive(read_table(spark, tables_dir, "play_messages"), archive)
     rows = hourly_counts_from_archive(spark, archive)
     return views.publish_view(store, TRACK_REALTIME, rows)
+
+
+# -- online store ---------------------------------------------------------------------
+
+
+def online_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the online tables: newest row per entity of each stored view in the range."""
+    from skipwise.operators.online import unified_online
+    from skipwise.plans.online import materialize_views
+
+    store = _setup(spark)
+    plays = read_table(spark, tables_dir, "plays")
+    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
+    return unified_online(materialize_views(store, rows), SKIP_V1)
+
+
+def online_materialize_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly incremental materialization of pushed realtime rows; the final online table."""
+    from skipwise.plans.online import replay_incremental
+
+    store = _setup(spark)
+    return replay_incremental(store, read_table(spark, tables_dir, "track_pushes"))
+
+
+def push_online_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply streamed window pushes; the newest window per track wins."""
+    from skipwise.plans.online import apply_pushes
+
+    store = _setup(spark)
+    return apply_pushes(store, read_table(spark, tables_dir, "track_pushes"), f"online/track_realtime-{store.new_version()}")
+
+
+def _online_tables(spark: SparkSession, tables_dir: str):
+    from skipwise.plans.online import online_tables
+
+    store = _setup(spark)
+    plays = read_table(spark, tables_dir, "plays")
+    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
+    return store, online_tables(store, rows, read_table(spark, tables_dir, "track_pushes"))
+
+
+def online_feature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features served for each scoring request from the online tables."""
+    from skipwise.plans.online import lookup_features
+
+    _, tables = _online_tables(spark, tables_dir)
+    return lookup_features(read_table(spark, tables_dir, "predict_requests"), tables)

@@ -41,17 +41,12 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def versions(self, name: str) -> list[str]:
-        """Committed versions of a table, oldest first."""
-        fs, p = self._path(self.table_dir(name))
-        if not fs.exists(p):
+        """Committed versions of a table, oldest first (one listing call)."""
+        fs, pattern = self._path(f"{self.table_dir(name)}/v*/{SUCCESS}")
+        found = fs.globStatus(pattern)
+        if found is None:
             return []
-        names = []
-        for status in fs.listStatus(p):
-            if status.isDirectory():
-                child = status.getPath().getName()
-                if child.startswith("v") and self._exists(f"{self.table_dir(name)}/{child}/{SUCCESS}"):
-                    names.append(child)
-        return sorted(names)
+        return sorted(status.getPath().getParent().getName() for status in found)
 
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)

@@ -267,3 +267,95 @@ def online_feature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, tables = _online_tables(spark, tables_dir)
     return lookup_features(read_table(spark, tables_dir, "predict_requests"), tables)
+
+
+# -- model -----------------------------------------------------------------------------
+
+
+def _service(spark: SparkSession, tables_dir: str):
+    return service_from_specs(read_table(spark, tables_dir, "feature_specs"), SKIP_V1.name)
+
+
+def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training row as the model's fixed-order vector of eleven floats and a 0/1 label."""
+    from skipwise.plans import model, training
+
+    _setup(spark)
+    service = _service(spark, tables_dir)
+    rows, lab = _views_and_labels(spark, tables_dir)
+    return model.training_vectors(training.training_set(lab, rows), service.feature_names)
+
+
+def _train(spark: SparkSession, tables_dir: str, store: TableStore):
+    from pyspark import StorageLevel
+
+    from skipwise.plans import model, training
+
+    service = _service(spark, tables_dir)
+    rows, lab = _views_and_labels(spark, tables_dir)
+    vectors = model.training_vectors(training.training_set(lab, rows), service.feature_names)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = model.fit(vectors)
+    path = model.save(store, fitted, service.feature_names, tables_dir)
+    return fitted, vectors, path
+
+
+def skip_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the skip classifier on every training row, save it, and score the rows."""
+    from skipwise.plans import model
+
+    store = _setup(spark)
+    fitted, vectors, path = _train(spark, tables_dir, store)
+    reloaded, _ = model.load(spark, path)
+    return model.score(reloaded, vectors, ["event_id"])
+
+
+def _model_for(spark: SparkSession, tables_dir: str, store: TableStore):
+    from skipwise.plans import model
+
+    path = model.latest_for(store, tables_dir)
+    if path is None:
+        _, vectors, path = _train(spark, tables_dir, store)
+        vectors.unpersist()
+    return model.load(spark, path)
+
+
+def batch_skip_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score distinct requests from online features with the saved model; log what was served."""
+    from skipwise.operators.vectors import feature_vector
+    from skipwise.plans import model
+    from skipwise.plans.online import lookup_features
+
+    store, tables = _online_tables(spark, tables_dir)
+    fitted, order = _model_for(spark, tables_dir, store)
+    requests = read_table(spark, tables_dir, "predict_requests").dropDuplicates()
+    served = lookup_features(requests, tables).withColumn("features", feature_vector(order))
+    scored = model.score(fitted, served, [c for c in served.columns if c != "features"])
+    log_path = store.table_dir("served_log")
+    model.append_served_log(model.served_log_rows(scored, order), log_path)
+    return scored.select("request_id", "request_ts_epoch", "p_skip")
+
+
+# -- monitoring --------------------------------------------------------------------------
+
+
+def served_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of each stored feature as served versus in training."""
+    from skipwise.plans import monitoring, training
+
+    _setup(spark)
+    rows, lab = _views_and_labels(spark, tables_dir)
+    return monitoring.drift_quantiles(
+        read_table(spark, tables_dir, "served_features"), training.training_set(lab, rows)
+    )
+
+
+def training_serving_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature, how often served values differ from their point-in-time values."""
+    from skipwise.plans import monitoring
+
+    _setup(spark)
+    service = _service(spark, tables_dir)
+    plays = read_table(spark, tables_dir, "plays")
+    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
+    return monitoring.skew_report(read_table(spark, tables_dir, "served_features"), rows, service)

@@ -114,6 +114,15 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def new_version_path(self, name: str) -> str:
+        """A fresh folder for a version written by several steps; see :meth:`commit`."""
+        return f"{self.table_dir(name)}/{self.new_version()}"
+
+    def commit(self, version_path: str) -> None:
+        """Mark a version written by several steps as complete for readers."""
+        fs, p = self._path(f"{version_path}/{SUCCESS}")
+        fs.create(p, True).close()
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> str:
         """Overwrite only the partitions present in ``df`` inside the current version.
 

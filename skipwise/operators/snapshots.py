@@ -27,15 +27,20 @@ def daily_partials(
     )
 
 
-def snapshot_bounds(partials: DataFrame, offset_days: int) -> tuple[Column, Column]:
-    """First and last snapshot dates: ``date(min) + offset`` and ``date(max)``.
+def snapshot_bounds(rows: DataFrame, offset_days: int) -> tuple[Column, Column]:
+    """First and last snapshot dates: ``date(min ts) + offset`` and ``date(max ts)``.
 
-    The bounds are global, not per key. They are scalar subqueries over the
-    partials, so no row is joined against a bounds table.
+    The bounds are global, not per key. They come from one scalar subquery (a
+    map-side min and max over ``rows``, which may keep repeats), so no row is
+    joined against a bounds table.
     """
-    first = partials.select(F.date_add(F.min("day"), offset_days)).scalar()
-    last = partials.select(F.max("day")).scalar()
-    return first, last
+    bounds = rows.select(
+        F.struct(
+            F.date_add(F.min(day_of(TS)), offset_days).alias("first"),
+            F.max(day_of(TS)).alias("last"),
+        )
+    ).scalar()
+    return bounds.getField("first"), bounds.getField("last")
 
 
 def snapshot_spine(events: DataFrame, offset_days: int) -> DataFrame:
@@ -54,16 +59,22 @@ def _expand_days(lo: Column, hi: Column) -> Column:
 
 
 def trailing_snapshots(
-    events: DataFrame, key: str, window_days: int = 7, offset_days: int = 7
+    events: DataFrame,
+    key: str,
+    window_days: int = 7,
+    offset_days: int = 7,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Per key and midnight ``T``: measures over ``[T - window_days, T)``.
 
     An empty window gives no row. Each daily partial is copied to the (at most
     ``window_days``) snapshots whose window holds it, clipped to the spine, and
-    the copies are summed per key and snapshot.
+    the copies are summed per key and snapshot. ``bounds_from`` (default
+    ``events``) supplies the spine bounds; it may be the rows before
+    deduplication.
     """
     partials = daily_partials(events, key)
-    first, last = snapshot_bounds(partials, offset_days)
+    first, last = snapshot_bounds(bounds_from if bounds_from is not None else events, offset_days)
     lo = F.greatest(F.date_add("day", 1), first)
     hi = F.least(F.date_add("day", window_days), last)
     spread = partials.select(key, _expand_days(lo, hi).alias("snap"), "plays", "skips", "ms_sum", "ms_n")
@@ -77,7 +88,13 @@ def trailing_snapshots(
     )
 
 
-def lifetime_snapshots(events: DataFrame, key: str, category: str, offset_days: int = 1) -> DataFrame:
+def lifetime_snapshots(
+    events: DataFrame,
+    key: str,
+    category: str,
+    offset_days: int = 1,
+    bounds_from: DataFrame | None = None,
+) -> DataFrame:
     """Per key and midnight ``T`` after the key's first event: totals before ``T``
     and the most frequent non-null ``category`` before ``T`` (ties to the
     smallest value in binary order).
@@ -90,7 +107,7 @@ def lifetime_snapshots(events: DataFrame, key: str, category: str, offset_days:
     parts = events.groupBy(key, day_of(TS).alias("day"), F.col(category).alias("cat")).agg(
         *measures.play_partials(played_ms=None)
     )
-    first, last = snapshot_bounds(parts, offset_days)
+    first, last = snapshot_bounds(bounds_from if bounds_from is not None else events, offset_days)
     by_cat = Window.partitionBy(key, "cat").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     by_key = Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
     cumulated = (

@@ -28,7 +28,7 @@ from skipwise.definitions import (
 from skipwise.functions import measures
 from skipwise.functions.encoding import encode_category, hash_bucket
 from skipwise.operators import snapshots
-from skipwise.sources.plays import HISTORY_END, HISTORY_START, used_events
+from skipwise.sources.plays import HISTORY_END, HISTORY_START, in_range_rows, used_events
 from skipwise.sources.store import TableStore
 
 # Stored tables are partitioned by snapshot date, so one day can be replaced
@@ -36,10 +36,15 @@ from skipwise.sources.store import TableStore
 PARTITION_COL = "snapshot_date"
 
 
-def user_stats_from_events(events: DataFrame) -> DataFrame:
-    """``user_stats`` rows from deduplicated, in-range play events."""
+def user_stats_from_events(events: DataFrame, bounds_from: DataFrame | None = None) -> DataFrame:
+    """``user_stats`` rows from deduplicated, in-range play events.
+
+    ``bounds_from`` gives the snapshot range (default: the events); passing the
+    in-range rows before deduplication keeps the range scan shuffle-free.
+    """
     snaps = snapshots.trailing_snapshots(
-        events.where(F.col("user_id").isNotNull()), "user_id", window_days=7, offset_days=7
+        events.where(F.col("user_id").isNotNull()), "user_id", window_days=7, offset_days=7,
+        bounds_from=None if bounds_from is None else bounds_from.where(F.col("user_id").isNotNull()),
     )
     return snaps.select(
         "user_id",
@@ -50,10 +55,13 @@ def user_stats_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def track_stats_from_events(events: DataFrame, genre_codes: DataFrame) -> DataFrame:
+def track_stats_from_events(
+    events: DataFrame, genre_codes: DataFrame, bounds_from: DataFrame | None = None
+) -> DataFrame:
     """``track_stats`` rows from deduplicated, in-range play events."""
     snaps = snapshots.lifetime_snapshots(
-        events.where(F.col("track_id").isNotNull()), "track_id", "genre", offset_days=1
+        events.where(F.col("track_id").isNotNull()), "track_id", "genre", offset_days=1,
+        bounds_from=None if bounds_from is None else bounds_from.where(F.col("track_id").isNotNull()),
     )
     coded = encode_category(snaps, "genre", genre_codes, out="genre")
     return coded.select(
@@ -80,7 +88,10 @@ def track_realtime_from_events(events: DataFrame) -> DataFrame:
 def build_user_stats(
     plays: DataFrame, start: datetime = HISTORY_START, end: datetime = HISTORY_END
 ) -> DataFrame:
-    return user_stats_from_events(used_events(plays, ["user_id"], ["skipped", "played_ms"], start, end))
+    return user_stats_from_events(
+        used_events(plays, ["user_id"], ["skipped", "played_ms"], start, end),
+        in_range_rows(plays, ["user_id"], start, end),
+    )
 
 
 def build_track_stats(
@@ -90,7 +101,9 @@ def build_track_stats(
     end: datetime = HISTORY_END,
 ) -> DataFrame:
     return track_stats_from_events(
-        used_events(plays, ["track_id"], ["skipped", "genre"], start, end), genre_codes
+        used_events(plays, ["track_id"], ["skipped", "genre"], start, end),
+        genre_codes,
+        in_range_rows(plays, ["track_id"], start, end),
     )
 
 
@@ -106,13 +119,14 @@ def build_views(
     start: datetime = HISTORY_START,
     end: datetime = HISTORY_END,
 ) -> dict[str, DataFrame]:
-    """All three stored views, lazily, from one scan and one deduplication of plays."""
+    """All three stored views, lazily, from one deduplication of plays."""
     events = used_events(
         plays, [], ["user_id", "track_id", "genre", "skipped", "played_ms"], start, end
     )
+    rows = in_range_rows(plays, [], start, end)
     return {
-        USER_STATS.name: user_stats_from_events(events),
-        TRACK_STATS.name: track_stats_from_events(events, genre_codes),
+        USER_STATS.name: user_stats_from_events(events, rows),
+        TRACK_STATS.name: track_stats_from_events(events, genre_codes, rows),
         TRACK_REALTIME.name: track_realtime_from_events(events),
     }
 
@@ -235,9 +249,10 @@ def backfill(
     events = used_events(
         plays, [], ["user_id", "track_id", "genre", "skipped", "played_ms"], start, end
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = in_range_rows(plays, [], start, end)
     builders = {
-        USER_STATS.name: lambda: user_stats_from_events(events),
-        TRACK_STATS.name: lambda: track_stats_from_events(events, genre_codes),
+        USER_STATS.name: lambda: user_stats_from_events(events, rows),
+        TRACK_STATS.name: lambda: track_stats_from_events(events, genre_codes, rows),
         TRACK_REALTIME.name: lambda: track_realtime_from_events(events),
     }
     results: list[tuple[str, int]] = []

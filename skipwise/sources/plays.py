@@ -57,15 +57,27 @@ def used_events(
 ) -> DataFrame:
     """Rows a feature job counts: non-null keys, time in ``[start, end)``, each event once.
 
-    Repeated rows share their ``event_id`` and are exact copies, so any copy
-    serves. Deduplication shuffles on ``event_id``, a uniform key, so a hot
-    user or track does not skew it.
+    Repeated rows share their ``event_id`` and are exact copies, so dropping
+    repeats of the projected columns keeps each event once. That plans as a
+    hash aggregate with map-side combining, shuffled on a hash of the whole
+    row (uniform), so a hot user or track does not skew it.
+    """
+    wanted = list(dict.fromkeys(["event_id", *keys, "event_timestamp", *columns]))
+    return in_range_rows(plays, keys, start, end).select(*wanted).distinct()
+
+
+def in_range_rows(
+    plays: DataFrame, keys: list[str], start: datetime = HISTORY_START, end: datetime = HISTORY_END
+) -> DataFrame:
+    """Rows with non-null ``keys`` and a time in ``[start, end)``, repeats kept.
+
+    Enough for bounds such as the earliest and latest used time, which repeats
+    do not change, without paying for deduplication.
     """
     cond = in_range("event_timestamp", start, end)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    wanted = list(dict.fromkeys(["event_id", *keys, "event_timestamp", *columns]))
-    return plays.where(cond).select(*wanted).dropDuplicates(["event_id"])
+    return plays.where(cond)
 
 
 def labels(
@@ -85,7 +97,7 @@ def labels(
     return (
         plays.where(cond)
         .select("event_id", "user_id", "track_id", "event_timestamp", "skipped")
-        .dropDuplicates(["event_id"])
+        .distinct()
         .select(
             "event_id",
             "user_id",
@@ -120,16 +132,12 @@ def validate_plays(
 ) -> DataFrame:
     """One row per distinct event with its copy count and rejection reason.
 
-    Values compare exactly; nothing is trimmed or rewritten. The group by
-    ``event_id`` combines map-side, so repeated rows cost little to collapse.
+    Values compare exactly; nothing is trimmed or rewritten. Rows sharing an
+    ``event_id`` are exact copies, so grouping on the whole row counts them;
+    the count combines map-side, so repeated rows cost little to collapse.
     """
-    collapsed = plays.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value(F.struct(*[c for c in PLAY_COLUMNS if c != "event_id"])).alias("row"),
-    )
-    return collapsed.select("event_id", "row.*", "copies").withColumn(
-        "reason", validation_reason(start, end)
-    )
+    collapsed = plays.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return collapsed.withColumn("reason", validation_reason(start, end))
 
 
 def events_to_plays(events: DataFrame) -> DataFrame:

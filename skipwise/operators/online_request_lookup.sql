@@ -1,14 +1,9 @@
 -- Requests joined to online rows by key, each used only within its TTL of the request time.
 WITH {feature_views},
-u AS (SELECT user_id, arg_max(user_skip_rate_7d, s) AS user_skip_rate_7d, arg_max(user_plays_7d, s) AS user_plays_7d,
-             arg_max(user_avg_play_ms, s) AS user_avg_play_ms, max(s) AS s
-      FROM user_stats WHERE s BETWEEN TIMESTAMP '2026-03-02 00:00:00' AND TIMESTAMP '2026-05-01 00:00:00'
-      GROUP BY user_id),
-t AS (SELECT track_id, arg_max(track_lifetime_plays, s) AS track_lifetime_plays,
-             arg_max(track_lifetime_skip_rate, s) AS track_lifetime_skip_rate, arg_max(genre, s) AS genre,
-             arg_max(tempo, s) AS tempo, max(s) AS s
-      FROM track_stats WHERE s BETWEEN TIMESTAMP '2026-03-02 00:00:00' AND TIMESTAMP '2026-05-01 00:00:00'
-      GROUP BY track_id),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY s DESC) AS rn FROM user_stats
+                     WHERE s BETWEEN TIMESTAMP '2026-03-02 00:00:00' AND TIMESTAMP '2026-05-01 00:00:00') WHERE rn = 1),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY s DESC) AS rn FROM track_stats
+                     WHERE s BETWEEN TIMESTAMP '2026-03-02 00:00:00' AND TIMESTAMP '2026-05-01 00:00:00') WHERE rn = 1),
 r AS (SELECT track_id, track_plays_last_1h, track_skips_last_1h, event_timestamp AT TIME ZONE 'UTC' AS s FROM (
           SELECT *, row_number() OVER (PARTITION BY track_id
                                        ORDER BY event_timestamp DESC, pushed_at DESC, batch_id DESC) AS rn

@@ -55,11 +55,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The current version; with a known ``schema`` no file footers are read to plan it."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def props(self, name: str) -> dict:
         """Properties stored with the current version (empty when none)."""

@@ -42,3 +42,24 @@ def shared_dir(spark: SparkSession) -> str:
 def store_root(spark: SparkSession) -> str:
     """Root of the feature store tables written by the jobs."""
     return f"{shared_dir(spark)}/{STORE_SUBDIR}"
+
+
+def scale_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings for large clusters, to pass to ``SparkSession.builder.config``.
+
+    Adaptive execution re-plans joins from measured sizes (broadcasting a side
+    only when it is measured small), splits skewed join partitions, and
+    coalesces small shuffle partitions; streaming state lives in RocksDB rather
+    than on the JVM heap.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

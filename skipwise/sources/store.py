@@ -37,6 +37,21 @@ class TableStore:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def committed(self, folder: str) -> bool:
+        """Whether a folder written by Spark holds a completed write."""
+        return self._exists(f"{folder}/{SUCCESS}")
+
+    def write_once(self, df: DataFrame, folder: str) -> bool:
+        """Write ``df`` to ``folder`` unless a completed write is already there.
+
+        Streaming sinks use it per micro-batch: a replayed batch finds its
+        folder committed and writes nothing twice. Returns whether it wrote.
+        """
+        if self.committed(folder):
+            return False
+        df.write.mode("overwrite").parquet(folder)
+        return True
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -359,3 +359,16 @@ def training_serving_skew_report(spark: SparkSession, tables_dir: str) -> DataFr
     plays = read_table(spark, tables_dir, "plays")
     rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
     return monitoring.skew_report(read_table(spark, tables_dir, "served_features"), rows, service)
+
+
+def hourly_feature_definition_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the gap between the clock-hour play count used in training and
+    the exact last-hour count served by the streaming feature."""
+    from skipwise.plans import training
+    from skipwise.sources.plays import labels, used_events
+
+    _setup(spark)
+    plays = read_table(spark, tables_dir, "plays")
+    return training.hourly_definition_gap(
+        labels(plays), views.build_track_realtime(plays), used_events(plays, ["track_id"], ["skipped"])
+    )

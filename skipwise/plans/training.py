@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from skipwise.definitions import (
     SKIP_V1,
+    TRACK_REALTIME,
     TIMESTAMP_COL as TS,
     TRACK_REALTIME,
     TRACK_STATS,
@@ -138,3 +139,26 @@ def skew_free_counts(labels: DataFrame, events: DataFrame) -> DataFrame:
 def capped(labels: DataFrame, n: int = 10_000) -> DataFrame:
     """The ``n`` labels with the smallest ``event_id`` (binary order), chosen before retrieval."""
     return labels.orderBy("event_id").limit(n)
+
+
+def hourly_definition_gap(labels: DataFrame, realtime_rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Per label date: how far the clock-hour play count used in training (the
+    newest ``track_realtime`` row within its TTL, missing as 0) is from the
+    exact count of the track's plays in the hour before the label, which is what
+    the sliding streaming feature serves.
+
+    Columns: ``label_date, labels, differing, mean_abs_gap, max_abs_gap``.
+    """
+    side = AsOfSide(realtime_rows, "track_id", ("track_plays_last_1h",), TRACK_REALTIME.ttl)
+    clock = asof_join(labels.select("event_id", "track_id", TS), [side], TS, KEY_CELLS["track_id"])
+    exact = skew_free_counts(labels, events).select("event_id", F.col("track_plays_last_1h").alias("exact"))
+    gaps = clock.join(exact, "event_id").select(
+        F.to_date(TS).alias("label_date"),
+        F.abs(F.coalesce(F.col("track_plays_last_1h"), F.lit(0)) - F.col("exact")).alias("gap"),
+    )
+    return gaps.groupBy("label_date").agg(
+        F.count(F.lit(1)).alias("labels"),
+        F.count_if(F.col("gap") > 0).alias("differing"),
+        F.avg("gap").alias("mean_abs_gap"),
+        F.max("gap").alias("max_abs_gap"),
+    )

@@ -33,3 +33,8 @@ def test_request_features_match(spark, duck):
 def test_coverage_by_day_matches(spark, duck):
     got = jobs.feature_coverage_by_day(spark, SMALL)
     assert_frames_match(got, duck, reference_sql("label_coverage_by_day"), ["label_date", "view_name"])
+
+
+def test_hourly_definition_gap_matches(spark, duck):
+    got = jobs.hourly_feature_definition_gap(spark, SMALL)
+    assert_frames_match(got, duck, reference_sql("hourly_definition_gap"), ["label_date"])

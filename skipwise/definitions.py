@@ -83,7 +83,7 @@ class FeatureView:
 
 @dataclass(frozen=True)
 class Service:
-    """A model's input contract: features in model order, grouped by view."""
+    """A model's input: features in model order, grouped by view."""
 
     name: str
     features: tuple[tuple[str, Feature], ...]  # (view name, feature) in model order
@@ -184,7 +184,7 @@ def service_from_specs(specs: DataFrame, service_name: str) -> Service:
     return Service(service_name, tuple(ordered), views)
 
 
-class ColumnContractError(ValueError):
+class ColumnMismatchError(ValueError):
     """A view's output columns differ from its definition."""
 
 
@@ -198,7 +198,7 @@ def conform(df: DataFrame, view: FeatureView) -> DataFrame:
     missing = sorted(expected - actual)
     unexpected = sorted(actual - expected)
     if missing or unexpected:
-        raise ColumnContractError(
+        raise ColumnMismatchError(
             f"view {view.name}: missing columns {missing}, unexpected columns {unexpected}"
         )
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in view.schema.fields])

@@ -20,7 +20,7 @@ from skipwise.definitions import (
     TRACK_REALTIME,
     TRACK_STATS,
     USER_STATS,
-    ColumnContractError,
+    ColumnMismatchError,
     FeatureView,
     Service,
     conform,
@@ -262,7 +262,7 @@ def backfill(
         for view in stored:
             try:
                 checked[view.name] = conform(builders[view.name](), view)
-            except ColumnContractError as exc:
+            except ColumnMismatchError as exc:
                 failures.append(str(exc))
         for view in stored:
             if view.name not in checked:

@@ -77,11 +77,11 @@ def test_backfill_fails_before_writing_without_builder(spark):
     assert store.versions("user_stats") == []
 
 
-def test_column_contract_names_missing_and_unexpected(spark):
+def test_column_check_names_missing_and_unexpected(spark):
     import pytest
 
-    from skipwise.definitions import USER_STATS, ColumnContractError, conform
+    from skipwise.definitions import USER_STATS, ColumnMismatchError, conform
 
     df = spark.createDataFrame([("u", 1)], "user_id string, extra int")
-    with pytest.raises(ColumnContractError, match=r"missing columns \['event_timestamp'.*unexpected columns \['extra'\]"):
+    with pytest.raises(ColumnMismatchError, match=r"missing columns \['event_timestamp'.*unexpected columns \['extra'\]"):
         conform(df, USER_STATS)

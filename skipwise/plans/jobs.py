@@ -7,8 +7,11 @@ Jobs that maintain stored tables write them below the shared folder named by
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skipwise.definitions import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS, service_from_specs
@@ -90,6 +93,7 @@ def track_stats_daily_increment(spark: SparkSession, tables_dir: str, day: date
 
 
 def _views_and_labels(spark: SparkSession, tables_dir: str):
+    """Lazy views and labels; each reads only the rows and columns it needs."""
     from skipwise.sources.plays import labels
 
     plays = read_table(spark, tables_dir, "plays")
@@ -97,13 +101,28 @@ def _views_and_labels(spark: SparkSession, tables_dir: str):
     return rows, labels(plays)
 
 
+@contextmanager
+def _shared_views_and_labels(spark: SparkSession, tables_dir: str):
+    """Views and labels from one persisted deduplication of the plays, for jobs
+    that run them to completion inside the block."""
+    from skipwise.sources.plays import labels_from_events
+
+    plays = read_table(spark, tables_dir, "plays")
+    events = views.shared_events(plays).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = views.views_from_events(events, plays, read_table(spark, tables_dir, "genre_codes"))
+        yield rows, labels_from_events(events)
+    finally:
+        events.unpersist()
+
+
 def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the point-in-time training set, write it, and return the written table."""
     from skipwise.plans import training
 
     store = _setup(spark)
-    rows, lab = _views_and_labels(spark, tables_dir)
-    path = store.publish(training.training_set(lab, rows), "training_set")
+    with _shared_views_and_labels(spark, tables_dir) as (rows, lab):
+        path = store.publish(training.training_set(lab, rows), "training_set")
     return spark.read.parquet(path)
 
 
@@ -231,9 +250,9 @@ def online_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skipwise.plans.online import materialize_views
 
     store = _setup(spark)
-    plays = read_table(spark, tables_dir, "plays")
-    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
-    return unified_online(materialize_views(store, rows), SKIP_V1)
+    with _shared_views_and_labels(spark, tables_dir) as (rows, _):
+        tables = materialize_views(store, rows)
+    return unified_online(tables, SKIP_V1)
 
 
 def online_materialize_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,9 +275,9 @@ def _online_tables(spark: SparkSession, tables_dir: str):
     from skipwise.plans.online import online_tables
 
     store = _setup(spark)
-    plays = read_table(spark, tables_dir, "plays")
-    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
-    return store, online_tables(store, rows, read_table(spark, tables_dir, "track_pushes"))
+    with _shared_views_and_labels(spark, tables_dir) as (rows, _):
+        tables = online_tables(store, rows, read_table(spark, tables_dir, "track_pushes"))
+    return store, tables
 
 
 def online_feature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,14 +306,13 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, tables_dir: str, store: TableStore):
-    from pyspark import StorageLevel
-
     from skipwise.plans import model, training
 
     service = _service(spark, tables_dir)
-    rows, lab = _views_and_labels(spark, tables_dir)
-    vectors = model.training_vectors(training.training_set(lab, rows), service.feature_names)
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    with _shared_views_and_labels(spark, tables_dir) as (rows, lab):
+        vectors = model.training_vectors(training.training_set(lab, rows), service.feature_names)
+        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        vectors.count()
     fitted = model.fit(vectors)
     path = model.save(store, fitted, service.feature_names, tables_dir)
     return fitted, vectors, path

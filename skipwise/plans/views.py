@@ -113,16 +113,29 @@ def build_track_realtime(
     return track_realtime_from_events(used_events(plays, ["track_id"], ["skipped"], start, end))
 
 
-def build_views(
+SHARED_COLUMNS = ["user_id", "track_id", "genre", "skipped", "played_ms"]
+
+
+def shared_events(
+    plays: DataFrame, start: datetime = HISTORY_START, end: datetime = HISTORY_END
+) -> DataFrame:
+    """Deduplicated in-range plays with every column the three views and the labels use.
+
+    Jobs that build several of them persist this once, so the plays are
+    scanned and deduplicated once instead of once per view.
+    """
+    return used_events(plays, [], SHARED_COLUMNS, start, end)
+
+
+def views_from_events(
+    events: DataFrame,
     plays: DataFrame,
     genre_codes: DataFrame,
     start: datetime = HISTORY_START,
     end: datetime = HISTORY_END,
 ) -> dict[str, DataFrame]:
-    """All three stored views, lazily, from one deduplication of plays."""
-    events = used_events(
-        plays, [], ["user_id", "track_id", "genre", "skipped", "played_ms"], start, end
-    )
+    """The three stored views from :func:`shared_events`; ``plays`` only supplies
+    the snapshot range through a narrow min/max scan."""
     rows = in_range_rows(plays, [], start, end)
     return {
         USER_STATS.name: user_stats_from_events(events, rows),
@@ -131,6 +144,21 @@ def build_views(
     }
 
 
+def build_views(
+    plays: DataFrame,
+    genre_codes: DataFrame,
+    start: datetime = HISTORY_START,
+    end: datetime = HISTORY_END,
+) -> dict[str, DataFrame]:
+    """All three stored views, lazily.
+
+    Catalyst pushes each view's key filter below the deduplication, so each
+    view reads only the rows and columns it needs; use :func:`shared_events`
+    with :func:`views_from_events` to share one deduplication instead.
+    """
+    return views_from_events(shared_events(plays, start, end), plays, genre_codes, start, end)
+
+
 def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COL, F.to_date(TS))
 
@@ -246,9 +274,7 @@ def backfill(
     missing = [v.name for v in stored if v.name not in (USER_STATS.name, TRACK_STATS.name, TRACK_REALTIME.name)]
     if missing:
         raise MissingBuilderError(f"no builder for stored views {missing}")
-    events = used_events(
-        plays, [], ["user_id", "track_id", "genre", "skipped", "played_ms"], start, end
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    events = shared_events(plays, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     rows = in_range_rows(plays, [], start, end)
     builders = {
         USER_STATS.name: lambda: user_stats_from_events(events, rows),

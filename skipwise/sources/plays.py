@@ -109,6 +109,20 @@ def labels(
     )
 
 
+def labels_from_events(events: DataFrame) -> DataFrame:
+    """The label frame from already deduplicated in-range events (same rows as :func:`labels`)."""
+    return events.where(
+        F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("skipped").isNotNull()
+    ).select(
+        "event_id",
+        "user_id",
+        "track_id",
+        "event_timestamp",
+        F.col("skipped").alias("label"),
+        F.unix_seconds("event_timestamp").alias("request_ts_epoch"),
+    )
+
+
 def validation_reason(start: datetime = HISTORY_START, end: datetime = HISTORY_END) -> Column:
     """First failing check of a play row: missing, bad_value, out_of_range, else null."""
     any_null = F.lit(False)

@@ -17,7 +17,6 @@ from skipwise.definitions import (
     TRACK_REALTIME,
     TIMESTAMP_COL as TS,
     TRACK_REALTIME,
-    TRACK_STATS,
     USER_STATS,
     Service,
 )

@@ -22,3 +22,31 @@ def test_online_lookup_matches(spark, duck):
     got = jobs.online_feature_lookup(spark, SMALL)
     key = ["request_id", "request_ts_epoch", "user_id", "track_id", "user_plays_7d", "track_lifetime_plays"]
     assert_frames_match(got, duck, reference_sql("online_request_lookup"), key)
+
+
+def test_online_lookup_equals_point_in_time_at_materialization_end(spark):
+    """Materialized up to T, serving a request at T gives the offline features at T."""
+    from pyspark.sql import functions as F
+
+    from skipwise.definitions import SKIP_V1
+    from skipwise.functions.time import utc
+    from skipwise.operators import online
+    from skipwise.plans import training, views
+    from skipwise.sources.plays import read_plays
+
+    plays = read_plays(spark, f"{SMALL}/plays.parquet")
+    rows = views.build_views(plays, spark.read.parquet(f"{SMALL}/genre_codes.parquet"))
+    t = utc("2026-04-20 00:00")
+    tables = {name: online.materialize(df, SKIP_V1.views[name], utc("2026-03-02"), t) for name, df in rows.items()}
+    requests = (
+        spark.read.parquet(f"{SMALL}/predict_requests.parquet")
+        .withColumn("request_ts_epoch", F.lit(int(t.timestamp())).cast("bigint"))
+    )
+    served = (
+        requests.select(*training.REQUEST_COLUMNS)
+        .withColumn("__t", F.timestamp_seconds("request_ts_epoch"))
+    )
+    served = online.lookup(served, "__t", tables, SKIP_V1).drop("__t")
+    offline = training.request_features(requests, rows).drop("hour_of_day", "is_weekend")
+    assert served.count() == offline.count()
+    assert served.exceptAll(offline.select(*served.columns)).count() == 0

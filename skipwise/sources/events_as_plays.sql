@@ -12,8 +12,10 @@ d AS (
     FROM e
 )
 SELECT CAST(event_id AS VARCHAR) AS event_id,
-       'u_' || lpad(CAST(user_id AS VARCHAR), 4, '0') AS user_id,
-       't_' || lpad(CAST(k AS VARCHAR), 4, '0') AS track_id,
+       'u_' || CASE WHEN user_id >= 0 THEN lpad(CAST(user_id AS VARCHAR), CAST(greatest(4, length(CAST(user_id AS VARCHAR))) AS INTEGER), '0')
+                    ELSE '-' || lpad(CAST(-user_id AS VARCHAR), 3, '0') END AS user_id,
+       't_' || CASE WHEN k >= 0 THEN lpad(CAST(k AS VARCHAR), CAST(greatest(4, length(CAST(k AS VARCHAR))) AS INTEGER), '0')
+                    ELSE '-' || lpad(CAST(-k AS VARCHAR), 3, '0') END AS track_id,
        CASE WHEN k % 5 >= 0 THEN ['synthwave', 'jazz', 'techno', 'ambient', 'pop'][k % 5 + 1] END AS genre,
        ts AT TIME ZONE 'UTC' AS event_timestamp,
        CAST(CASE WHEN skipped THEN v % 30000 ELSE 30000 + v % (track_len_ms - 30000) END AS INTEGER) AS played_ms,

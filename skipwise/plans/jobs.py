@@ -110,7 +110,7 @@ def _shared_views_and_labels(spark: SparkSession, tables_dir: str):
     plays = read_table(spark, tables_dir, "plays")
     events = views.shared_events(plays).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = views.views_from_events(events, plays, read_table(spark, tables_dir, "genre_codes"))
+        rows = views.views_from_events(events, read_table(spark, tables_dir, "genre_codes"))
         yield rows, labels_from_events(events)
     finally:
         events.unpersist()

@@ -129,17 +129,17 @@ def shared_events(
 
 def views_from_events(
     events: DataFrame,
-    plays: DataFrame,
     genre_codes: DataFrame,
-    start: datetime = HISTORY_START,
-    end: datetime = HISTORY_END,
+    bounds_from: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The three stored views from :func:`shared_events`; ``plays`` only supplies
-    the snapshot range through a narrow min/max scan."""
-    rows = in_range_rows(plays, [], start, end)
+    """The three stored views from :func:`shared_events`.
+
+    The snapshot range comes from ``bounds_from`` (default: the events
+    themselves, which is free when they are persisted).
+    """
     return {
-        USER_STATS.name: user_stats_from_events(events, rows),
-        TRACK_STATS.name: track_stats_from_events(events, genre_codes, rows),
+        USER_STATS.name: user_stats_from_events(events, bounds_from),
+        TRACK_STATS.name: track_stats_from_events(events, genre_codes, bounds_from),
         TRACK_REALTIME.name: track_realtime_from_events(events),
     }
 
@@ -156,7 +156,9 @@ def build_views(
     view reads only the rows and columns it needs; use :func:`shared_events`
     with :func:`views_from_events` to share one deduplication instead.
     """
-    return views_from_events(shared_events(plays, start, end), plays, genre_codes, start, end)
+    return views_from_events(
+        shared_events(plays, start, end), genre_codes, in_range_rows(plays, [], start, end)
+    )
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
@@ -275,10 +277,9 @@ def backfill(
     if missing:
         raise MissingBuilderError(f"no builder for stored views {missing}")
     events = shared_events(plays, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = in_range_rows(plays, [], start, end)
     builders = {
-        USER_STATS.name: lambda: user_stats_from_events(events, rows),
-        TRACK_STATS.name: lambda: track_stats_from_events(events, genre_codes, rows),
+        USER_STATS.name: lambda: user_stats_from_events(events),
+        TRACK_STATS.name: lambda: track_stats_from_events(events, genre_codes),
         TRACK_REALTIME.name: lambda: track_realtime_from_events(events),
     }
     results: list[tuple[str, int]] = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skipwise.sources.messages import decode_plays
+from skipwise.sources.messages import accepted, decode_plays
 
 ARCHIVE_COLUMNS = ["topic_partition", "msg_offset", "msg_key", "msg_value", "broker_ts"]
 MAX_RECORDS_PER_FILE = 10_000
@@ -49,7 +49,7 @@ def dedupe_first_delivery(decoded: DataFrame) -> DataFrame:
     """
     fields = ["event_id", "user_id", "track_id", "genre", "event_timestamp", "played_ms",
               "track_len_ms", "skipped", "device"]
-    firsts = decoded.where(F.col("reason").isNull()).groupBy("event_id").agg(
+    firsts = accepted(decoded, ["broker_ts", "topic_partition", "msg_offset", *fields]).groupBy("event_id").agg(
         F.min_by(F.struct(*fields[1:]), F.struct("broker_ts", "topic_partition", "msg_offset")).alias("e")
     )
     return firsts.select("event_id", "e.*")

@@ -29,6 +29,7 @@ def write_archive(messages: DataFrame, path: str, max_records_per_file: int = MA
     """Append messages to the archive (batch form of the archiving stream)."""
     (
         with_archive_partition(messages)
+        .hint("rebalance", "dt", "hour")
         .write.mode("append")
         .partitionBy("dt", "hour")
         .option("maxRecordsPerFile", max_records_per_file)

@@ -123,6 +123,11 @@ class TableStore:
                 out.write(bytearray(json.dumps(props, sort_keys=True).encode("utf-8")))
             finally:
                 out.close()
+        if partition_by:
+            # Group each output partition's rows before writing (adaptive execution
+            # splits oversized ones), so the table does not get one small file per
+            # task and partition value.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -150,7 +155,8 @@ class TableStore:
         if path is None:
             return self.publish(df, name, partition_by=partition_by)
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)

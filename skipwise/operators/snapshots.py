@@ -48,9 +48,8 @@ def snapshot_spine(events: DataFrame, offset_days: int) -> DataFrame:
     bounds = events.agg(
         F.date_add(F.min(day_of(TS)), offset_days).alias("lo"), F.max(day_of(TS)).alias("hi")
     )
-    return bounds.where(F.col("lo") <= F.col("hi")).select(
-        midnight(F.explode(F.sequence("lo", "hi"))).alias(TS)
-    )
+    days = bounds.where(F.col("lo") <= F.col("hi")).select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    return days.select(midnight("day").alias(TS))
 
 
 def _expand_days(lo: Column, hi: Column) -> Column:

@@ -10,7 +10,6 @@ clock hour, stamped with the hour's end.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
-from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
@@ -249,9 +248,6 @@ def track_stats_at(plays: DataFrame, genre_codes: DataFrame, day: date,
     )
 
 
-Builder = Callable[[DataFrame, DataFrame], DataFrame]
-
-
 class MissingBuilderError(ValueError):
     """A service lists a stored view this library cannot build."""
 

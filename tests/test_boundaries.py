@@ -150,3 +150,11 @@ def test_sliding_equals_tumbling_on_whole_hours(plays):
     joined = tumbling.join(sliding, ["track_id", "event_timestamp"], "left").collect()
     assert all(r[2] == r[4] and r[3] == r[5] for r in joined)
     assert sliding.where(F.col("plays") > 0).count() >= tumbling.count()
+
+
+def test_snapshot_spine_spans_offset_to_last_day(plays):
+    from skipwise.operators.snapshots import snapshot_spine
+
+    days = [r.event_timestamp.date().isoformat() for r in snapshot_spine(plays, 7).orderBy("event_timestamp").collect()]
+    assert days == ["2024-01-08", "2024-01-09", "2024-01-10"]
+    assert snapshot_spine(plays.where(F.col("event_id") == "e1"), 7).count() == 0

@@ -1,5 +1,6 @@
-"""A hot key: a third of all plays moved to one made-up user, with adaptive skew
-splitting forced on, still gives the exact point-in-time result."""
+"""A hot key: a third of all plays moved to one made-up user. The as-of join
+spreads that user's labels over (user, day) cells; with broadcasting off and
+adaptive skew splitting enabled at tiny thresholds the result stays exact."""
 
 import contextlib
 import io

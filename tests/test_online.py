@@ -82,3 +82,23 @@ def test_applying_the_same_pushes_twice_changes_nothing(spark, tmp_path):
     second = sorted(tuple(r) for r in apply_pushes(store, pushes, "online/rt").collect())
     assert first == second
     assert len(store.versions("online/rt")) == 2
+
+
+def test_incremental_equals_full_when_pushes_arrive_on_time(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from skipwise.definitions import TRACK_REALTIME
+    from skipwise.operators import online
+    from skipwise.plans.online import INCREMENTAL_LAST_RUN, replay_incremental
+    from skipwise.sources.store import TableStore
+
+    tiny = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    pushes = spark.read.parquet(f"{tiny}/track_pushes.parquet").withColumn("pushed_at", F.col("event_timestamp"))
+    store = TableStore(spark, str(tmp_path))
+    incremental = replay_incremental(store, pushes)
+    full = online.apply_pushes(pushes.where(F.col("event_timestamp") <= F.lit(INCREMENTAL_LAST_RUN)), TRACK_REALTIME)
+    full = full.select(*incremental.columns)
+    assert incremental.count() == full.count() > 0
+    assert incremental.exceptAll(full).count() == 0

@@ -319,13 +319,18 @@ def _train(spark: SparkSession, tables_dir: str, store: TableStore):
 
 
 def skip_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the skip classifier on every training row, save it, and score the rows."""
+    """Train the skip classifier on every training row, save it, and score the rows
+    with the reloaded model; the scores are written beside the model and returned."""
     from skipwise.plans import model
 
     store = _setup(spark)
     fitted, vectors, path = _train(spark, tables_dir, store)
-    reloaded, _ = model.load(spark, path)
-    return model.score(reloaded, vectors, ["event_id"])
+    try:
+        reloaded, _ = model.load(spark, path)
+        scores = store.publish(model.score(reloaded, vectors, ["event_id"]), "models/skip_v1_training_scores")
+    finally:
+        vectors.unpersist()
+    return spark.read.parquet(scores)
 
 
 def _model_for(spark: SparkSession, tables_dir: str, store: TableStore):

@@ -7,15 +7,22 @@ Every function takes a session and the folder that holds the tables as
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skipwise.llm.chat_repair import repair_conversations
+from skipwise.llm.language_id import held_out, predict_language, train
+from skipwise.llm.packaged_warc import read_packages, write_packages
+from skipwise.llm.page_text import extract_main_text
 from skipwise.llm.quality_cascade import judge_quality
 from skipwise.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from skipwise.llm.simhash import simhash_components
 from skipwise.llm.source_mixing import mix_sources
 from skipwise.llm.suffix_dedup import remove_repeats
+from skipwise.llm.vantage_search import nearest_neighbours
+from skipwise.session import shared_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -60,3 +67,35 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def documents_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, with a quarter held out from training."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("held_out", held_out())
+    model = train(docs.where("not held_out"))
+    return predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def pages_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embeddings_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector."""
+    return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def pages_archived(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, after writing all pages to packages in the shared folder and reading them back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    packages = write_packages(pages, f"{shared_dir(spark)}/packages-{uuid.uuid4().hex}")
+    digest = F.when(F.col("record_type") == "response", F.sha2("payload", 256)).otherwise(F.col("digest"))
+    return read_packages(packages).select(
+        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def conversations_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn with its repaired role and its part of the rendered conversation."""
+    return repair_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))

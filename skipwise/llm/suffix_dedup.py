@@ -3,7 +3,7 @@
 A string of ``MATCH`` bytes is repeated if it also starts earlier: in a document
 with a smaller id, or further up in the same one. Three steps find all of them:
 
-1. Every window of ``MATCH`` bytes picks an anchor, the 32-byte gram with the
+1. Every window of ``MATCH`` bytes picks an anchor, the 24-byte gram with the
    smallest hash inside it. Equal windows pick equal grams, so windows whose gram
    occurs once in the corpus are settled without moving any text.
 2. Windows that share an anchor form one block of text. Blocks are dealt out by
@@ -26,24 +26,30 @@ from pyspark.sql import functions as F
 from skipwise.llm.arrow_columns import append_columns, bounded_slices, utf8_bytes
 
 MATCH = 100
-GRAM = 32
+GRAM = 24
+GRAM_BITS = 48
 STARTS_AT_ONCE = 1 << 20
 BLOCK_TEXT_BYTES = 4 << 20
 BUCKET_SUFFIXES = 1 << 19
-#: Every difference modulo 7 is a difference of two members.
-PERIOD, COVER = 7, (0, 1, 3)
+#: Every difference modulo 13 is a difference of two members.
+PERIOD, COVER = 13, (0, 1, 3, 9)
 SHIFT = np.array([[next(d for d in range(PERIOD) if {(i + d) % PERIOD, (j + d) % PERIOD} <= set(COVER))
                    for j in range(PERIOD)] for i in range(PERIOD)])
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
-RUN = "doc_id long, gram long, start long, size int"
+#: run packs a start and its number of windows, which is below 1 << RUN_BITS.
+RUN, RUN_BITS = "doc_id long, gram long, run long", 7
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` bytes from each position on, built by doubling."""
+    """Hash of the ``GRAM`` bytes from each position on, from hashes of 8 bytes built by doubling."""
     h, width = BYTE_VALUES[data], 1
-    while width < GRAM:
+    while width < 8:
         h = h[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + (h[width:] ^ (h[width:] >> np.uint64(31)))
         width *= 2
+    parts, h = h, np.uint64(0)
+    for at in range(0, GRAM, 8):
+        own = parts[at:len(parts) - GRAM + 8 + at]
+        h = (h ^ own ^ (own >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
     h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(32))
 
@@ -94,8 +100,9 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.cumsum([0, *map(len, texts)])
             for text, start, size, gram in anchor_runs(np.frombuffer(b"".join(texts), np.uint8), bounds):
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id").take(pa.array(text)), pa.array(gram.view(np.int64)), pa.array(start),
-                     pa.array(size, pa.int32())], ["doc_id", "gram", "start", "size"])
+                    [piece.column("doc_id").take(pa.array(text)),
+                     pa.array((gram >> np.uint64(64 - GRAM_BITS)).view(np.int64)), pa.array(start << RUN_BITS | size)],
+                    ["doc_id", "gram", "run"])
 
 
 def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,11 +135,12 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             owner = pa.compute.list_parent_indices(runs)
             texts = utf8_bytes(piece.column("text"))
-            start, size = flat.field("start"), flat.field("size")
-            blocks = [texts[i][a:a + n + MATCH - 1] for i, a, n in
-                      zip(owner.to_pylist(), start.to_pylist(), size.to_pylist(), strict=True)]
+            run = flat.field("run").to_numpy()
+            start, size = run >> RUN_BITS, run & (1 << RUN_BITS) - 1
+            blocks = [texts[i][a:b] for i, a, b in
+                      zip(owner.to_pylist(), start.tolist(), (start + size + MATCH - 1).tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(owner), flat.field("gram"), start, pa.array(blocks, pa.binary())],
+                [piece.column("doc_id").take(owner), flat.field("gram"), pa.array(start), pa.array(blocks, pa.binary())],
                 ["doc_id", "gram", "start", "block"])
 
 
@@ -154,13 +162,16 @@ def cover_ranks(words: np.ndarray, size: int) -> np.ndarray:
     """
     ranks = np.zeros(len(words) + MATCH, np.uint64)
     sample = np.flatnonzero(np.isin(np.arange(size) % PERIOD, COVER))
-    keys, depth, step = words[sample], 8, PERIOD
-    while True:
-        ranks[sample] = np.unique(keys, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
-        if depth >= MATCH:
-            return ranks
+    order = np.lexsort((words[sample + 8], words[sample]))
+    first, second = words[sample[order]], words[sample[order] + 8]
+    changes = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    ranks[sample[order]] = np.concatenate(([1], np.cumsum(changes, dtype=np.uint64) + np.uint64(1)))
+    depth, step = 16, PERIOD
+    while depth < MATCH:
         keys = ranks[sample] << np.uint64(32) | ranks[sample + step]
+        ranks[sample] = np.unique(keys, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
         depth, step = depth + step, 2 * step
+    return ranks
 
 
 def sort_bucket(bucket: np.ndarray, words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -265,7 +276,7 @@ def repeated_runs(df: DataFrame) -> DataFrame:
     """Runs (doc_id, start, size) of windows in ``df`` (doc_id, text, ...) that also start earlier."""
     runs = df.select("doc_id", "text").where("doc_id is not null").mapInArrow(_find_runs, RUN)
     shared = runs.repartition("gram").sortWithinPartitions("gram").mapInArrow(_recurring, RUN)
-    by_text = shared.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "size")).alias("_runs"))
+    by_text = shared.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "run")).alias("_runs"))
     blocks = df.join(by_text, "doc_id", "left").mapInArrow(
         _cut_blocks, "doc_id long, gram long, start long, block binary")
     return (blocks.repartition("gram").sortWithinPartitions("gram", "block", "doc_id", "start")

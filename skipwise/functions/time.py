@@ -70,7 +70,7 @@ def iso_instant_text(ts: str | Column) -> Column:
 
 
 # ISO-8601 date-time with a 'T', optional fraction and a Z or +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_instant(text: str | Column) -> Column:
@@ -79,6 +79,6 @@ def parse_iso_instant(text: str | Column) -> Column:
     Offsets beyond +-18:00 and impossible dates or times give null.
     """
     t = col_of(text)
-    offset_hours = F.regexp_extract(t, r"([+-])(\d{2}):(\d{2})$", 2)
+    offset_hours = F.regexp_extract(t, r"([+-])(\d{2}):(\d{2})\z", 2)
     offset_ok = (offset_hours == "") | (offset_hours.cast("int") <= 18)
     return F.when(t.rlike(ISO_INSTANT_PATTERN) & offset_ok, t.try_cast("timestamp"))

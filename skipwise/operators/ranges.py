@@ -22,6 +22,8 @@ def trailing_counts_at(
     ``(key, cell)``, where a cell is ``length`` wide. Each event is copied into
     its own cell and the next, so every interval a point needs lies in the
     point's cell, and a hot key is spread over its cells instead of one task.
+    A count is the difference of two running totals, so the work is linear in
+    the events of a cell however many share it.
     Returns the point rows with ``plays`` and ``skips`` added.
     """
     cell_us = int(length.total_seconds() * 1_000_000)
@@ -42,19 +44,21 @@ def trailing_counts_at(
     )
     p = p.withColumn("__cell", F.floor(F.col("__t") / cell_us))
     e = e.withColumn("__cell", F.explode(F.array(F.floor(F.col("__t") / cell_us), F.floor(F.col("__t") / cell_us) + 1)))
-    frame = (
-        Window.partitionBy("__key", "__cell")
-        .orderBy("__t")
-        .rangeBetween(-cell_us, -1)
-    )
+    in_order = Window.partitionBy("__key", "__cell").orderBy("__t")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -cell_us - 1)
+
+    def within(column: str):
+        return F.coalesce(F.sum(column).over(before), F.lit(0)) - F.coalesce(F.sum(column).over(too_old), F.lit(0))
+
     both = p.unionByName(e)
     counted = both.select(
         "__point",
-        F.sum("__play").over(frame).alias("plays"),
-        F.sum("__skip").over(frame).alias("skips"),
+        within("__play").alias("plays"),
+        within("__skip").alias("skips"),
     ).where(F.col("__point").isNotNull())
     return counted.select(
         "__point.*",
-        F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"),
-        F.coalesce("skips", F.lit(0)).cast("bigint").alias("skips"),
+        F.col("plays").cast("bigint").alias("plays"),
+        F.col("skips").cast("bigint").alias("skips"),
     )

@@ -8,7 +8,7 @@ Jobs that maintain stored tables write them below the shared folder named by
 from __future__ import annotations
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark import StorageLevel
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skipwise.definitions import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS, service_from_specs
 from skipwise.plans import views
 from skipwise.session import store_root, use_utc
-from skipwise.sources.plays import read_plays
+from skipwise.sources.plays import HISTORY_END, HISTORY_START, read_plays
 from skipwise.sources.store import TableStore
 
 INCREMENT_DAY = date(2026, 4, 30)
@@ -37,30 +37,34 @@ def _setup(spark: SparkSession) -> TableStore:
 # -- stored feature views -------------------------------------------------------
 
 
-def user_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_stats_refresh(spark: SparkSession, tables_dir: str, start: datetime = HISTORY_START,
+                       end: datetime = HISTORY_END) -> DataFrame:
     """Rebuild the daily ``user_stats`` table as a whole and return it."""
     store = _setup(spark)
-    rows = views.build_user_stats(read_table(spark, tables_dir, "plays"))
+    rows = views.build_user_stats(read_table(spark, tables_dir, "plays"), start, end)
     return views.publish_view(store, USER_STATS, rows)
 
 
-def track_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def track_stats_refresh(spark: SparkSession, tables_dir: str, start: datetime = HISTORY_START,
+                        end: datetime = HISTORY_END) -> DataFrame:
     """Rebuild the daily ``track_stats`` table as a whole and return it."""
     store = _setup(spark)
     rows = views.build_track_stats(
-        read_table(spark, tables_dir, "plays"), read_table(spark, tables_dir, "genre_codes")
+        read_table(spark, tables_dir, "plays"), read_table(spark, tables_dir, "genre_codes"), start, end
     )
     return views.publish_view(store, TRACK_STATS, rows)
 
 
-def track_realtime_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def track_realtime_refresh(spark: SparkSession, tables_dir: str, start: datetime = HISTORY_START,
+                           end: datetime = HISTORY_END) -> DataFrame:
     """Rebuild the hourly ``track_realtime`` history as a whole and return it."""
     store = _setup(spark)
-    rows = views.build_track_realtime(read_table(spark, tables_dir, "plays"))
+    rows = views.build_track_realtime(read_table(spark, tables_dir, "plays"), start, end)
     return views.publish_view(store, TRACK_REALTIME, rows)
 
 
-def offline_feature_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offline_feature_backfill(spark: SparkSession, tables_dir: str, start: datetime = HISTORY_START,
+                             end: datetime = HISTORY_END) -> DataFrame:
     """Build, check and write every stored view of the ``skip_v1`` service."""
     store = _setup(spark)
     service = service_from_specs(read_table(spark, tables_dir, "feature_specs"), SKIP_V1.name)
@@ -69,6 +73,8 @@ def offline_feature_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         service,
         read_table(spark, tables_dir, "plays"),
         read_table(spark, tables_dir, "genre_codes"),
+        start,
+        end,
     )
     return spark.createDataFrame(written, "view_name string, rows_written bigint")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from skipwise.definitions import (
     TIMESTAMP_COL as TS,
@@ -151,8 +151,7 @@ def build_views(
 ) -> dict[str, DataFrame]:
     """All three stored views, lazily.
 
-    Catalyst pushes each view's key filter below the deduplication, so each
-    view reads only the rows and columns it needs; use :func:`shared_events`
+    Each view deduplicates the plays for itself; use :func:`shared_events`
     with :func:`views_from_events` to share one deduplication instead.
     """
     return views_from_events(
@@ -168,7 +167,12 @@ def publish_view(store: TableStore, view: FeatureView, rows: DataFrame) -> DataF
     """Check ``rows`` against the view, replace the stored table, return what readers see."""
     checked = conform(rows, view)
     path = store.publish(_with_partition(checked), view.name, partition_by=[PARTITION_COL])
-    return read_view(store.spark.read.parquet(path), view)
+    return read_view(store.spark.read.schema(stored_schema(view)).parquet(path), view)
+
+
+def stored_schema(view: FeatureView) -> T.StructType:
+    """Schema of the stored table, which Spark can't infer while the table is empty."""
+    return T.StructType([*view.schema.fields, T.StructField(PARTITION_COL, T.DateType())])
 
 
 def read_view(stored: DataFrame, view: FeatureView) -> DataFrame:
@@ -176,14 +180,14 @@ def read_view(stored: DataFrame, view: FeatureView) -> DataFrame:
 
 
 def read_stored_view(store: TableStore, view: FeatureView) -> DataFrame:
-    return read_view(store.read(view.name), view)
+    return read_view(store.read(view.name, stored_schema(view)), view)
 
 
 def replace_snapshot(store: TableStore, view: FeatureView, rows: DataFrame, day: date) -> DataFrame:
     """Replace only snapshot ``day`` of a stored daily view; other days stay untouched."""
     checked = conform(rows, view).where(F.to_date(TS) == F.lit(day))
-    store.replace_partitions(_with_partition(checked), view.name, [PARTITION_COL])
-    return read_view(store.read(view.name), view).where(F.to_date(TS) == F.lit(day))
+    store.replace_partition(_with_partition(checked), view.name, PARTITION_COL, day.isoformat())
+    return read_stored_view(store, view).where(F.to_date(TS) == F.lit(day))
 
 
 def user_stats_at(plays: DataFrame, day: date, start: datetime = HISTORY_START,
@@ -294,7 +298,7 @@ def backfill(
                 path = store.publish(
                     _with_partition(checked[view.name]), view.name, partition_by=[PARTITION_COL]
                 )
-                results.append((view.name, store.spark.read.parquet(path).count()))
+                results.append((view.name, store.spark.read.schema(stored_schema(view)).parquet(path).count()))
             except Exception as exc:  # one view's failure must not stop the others
                 failures.append(f"view {view.name}: {exc}")
     finally:

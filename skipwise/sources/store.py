@@ -145,20 +145,14 @@ class TableStore:
         fs, p = self._path(f"{version_path}/{SUCCESS}")
         fs.create(p, True).close()
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> str:
-        """Overwrite only the partitions present in ``df`` inside the current version.
+    def replace_partition(self, df: DataFrame, name: str, column: str, value: object) -> str:
+        """Overwrite the one partition ``column=value`` of the current version with ``df``.
 
-        Other partitions stay untouched; with no current version a new one is
-        published.
+        Without rows the partition becomes empty. Others stay untouched; with no
+        current version a new one is published.
         """
         path = self.current_path(name)
         if path is None:
-            return self.publish(df, name, partition_by=partition_by)
-        (
-            df.hint("rebalance", *partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+            return self.publish(df, name, partition_by=[column])
+        df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")
         return path

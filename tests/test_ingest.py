@@ -1,4 +1,4 @@
-from conftest import SMALL, assert_frames_match
+from frames import SMALL, assert_frames_match
 
 from skipwise.plans import jobs, reference_sql
 

@@ -1,6 +1,6 @@
 import math
 
-from conftest import SMALL, TINY, assert_frames_match
+from frames import SMALL, TINY, assert_frames_match
 from pyspark.sql import functions as F
 
 from skipwise.plans import jobs, model, reference_sql

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import duckdb
-from conftest import SMALL, assert_frames_match
+from frames import SMALL, assert_frames_match
 from pyspark.sql import functions as F
 
 from skipwise.plans import reference_sql, training, views

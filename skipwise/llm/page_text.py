@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skipwise.llm.arrow_columns import append_columns, bounded_slices
+from skipwise.session import shared_dir
 
 SLICE_BYTES = 1 << 20
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -161,6 +162,8 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
     Pages of a host with equal main text count as one, so copies of an article
     don't turn it into a template.
     """
+    shared_dir(pages.sparkSession)
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in bounded_slices(batch, "html", SLICE_BYTES):
@@ -175,7 +178,7 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
                      pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "content", "subtrees"])
 
     hashed = pages.select("page_id", "_host", "html").mapInArrow(
-        candidates, "page_id long, host string, content long, subtrees array<long>")
+        candidates, "page_id long, host string, content long, subtrees array<long>").checkpoint()
     each = hashed.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
     sizes = hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("of"))
     counts = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))

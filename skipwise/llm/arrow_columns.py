@@ -14,8 +14,16 @@ SLICE_BYTES = 8 << 20
 
 
 def bounded_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each slice holds at most ``max_bytes`` of ``column``, or one row."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch so that each slice holds at most ``max_bytes`` of ``column``, or one row.
+
+    An item of a list column counts as eight bytes.
+    """
+    values = batch.column(column)
+    if pa.types.is_list(values.type):
+        sizes = pc.multiply(pc.list_value_length(values), 8)
+    else:
+        sizes = pc.binary_length(values)
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
@@ -34,7 +42,7 @@ def append_columns(df: DataFrame, text: str, schema: str,
                    compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """All columns of ``df`` followed by the columns of ``schema``.
 
-    ``compute`` gets slices of at most ``SLICE_BYTES`` of ``text`` and returns one
+    ``compute`` gets slices of at most ``SLICE_BYTES`` of the column ``text`` and returns one
     list or array for each new column. A column of ``df`` whose name equals a new
     one, in any case, gives way to it.
     """

@@ -50,7 +50,7 @@ def documents_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's piece ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     model = piece_model()
-    coded = decode_pieces(encode_pieces(docs, model), model)
+    coded = decode_pieces(encode_pieces(docs, model).select("doc_id", "ids"), model)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
@@ -130,11 +131,11 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, piece ids and byte bounds: piece i covers bounds[i] to bounds[i + 1]."""
-        found = [np.array(ids, np.int32) for ids in self.processor.encode(texts, num_threads=1)]
+        found = map(self.processor.encode_as_numpy, texts)
         return [(ids, self._bounds(text, ids)) for text, ids in zip(texts, found, strict=True)]
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.processor.decode(ids) if ids else []
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        return [self.processor.decode(own) if len(own) else "" for own in ids]
 
 
 _codecs: dict[int, PieceCodec] = {}
@@ -173,8 +174,13 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     return append_columns(df, text, "ids array<int>, begins array<int>, ends array<int>", encode)
 
 
-def decode_pieces(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """``df`` with decoded, the text that the library gives back for ``ids``."""
+def decode_pieces(df: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
+    """``df`` with decoded, the text that the library gives back for ``ids``; null ids give an empty text."""
     shared = df.sparkSession.sparkContext.broadcast(model)
-    return append_columns(df, text, "decoded string", lambda batch: [
-        codec_for(shared.value).decode([i or [] for i in batch.column("ids").to_pylist()])])
+
+    def decode(batch: pa.RecordBatch) -> list:
+        lists = batch.column(ids)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        return [codec_for(shared.value).decode(np.split(lists.flatten().to_numpy(), ends)[:-1])]
+
+    return append_columns(df, ids, "decoded string", decode)

@@ -13,10 +13,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skipwise.session import shared_dir
+
 #: A larger rate is the sum of several Poisson counts of at most this mean each.
 PART_RATE = 16
 #: P(count > LAST_COUNT) is below 1e-16 for PART_RATE.
 LAST_COUNT = 64
+#: A source's distribution takes about 600 bytes, so this many take 6 MB.
+BROADCAST_SOURCES = 10_000
 
 
 def poisson_cdf(rate: Column) -> Column:
@@ -71,7 +75,10 @@ def mix_sources(df: DataFrame, weights: Mapping[str, float] | None = None, power
     draws = F.aggregate(
         F.sequence(F.lit(1), F.col("_parts")), F.lit(0),
         lambda n, part: n + F.size(F.filter("_cdf", lambda p: p <= uniform(key, part, F.lit(seed)))))
-    rates = source_rates(df, weights, power)
+    shared_dir(df.sparkSession)
+    rates = source_rates(df, weights, power).checkpoint()
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)  # else Spark joins by source and splits a frequent one
     return (df.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_copies", draws).where("_copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

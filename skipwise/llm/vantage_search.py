@@ -140,7 +140,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, reach: f
         usable(F.col("vector")) & F.col("vec_id").isNotNull()).withColumn("dim", F.size("vector"))
     sizes = rows.groupBy("dim").agg(F.count("*").alias("n")).select(
         "dim", F.ceil(F.col("n") * F.col("dim") * 8 / SHARD_BYTES).cast("int").alias("shards"))
-    rows = rows.join(sizes, "dim")
+    # A row for each length: vectors of n different lengths hold n * n / 2 numbers, so there are few.
+    rows = rows.join(F.broadcast(sizes), "dim")
     own = rows.select("dim", F.pmod(F.xxhash64("vec_id"), "shards").cast("int").alias("shard"),
                       F.lit(False).alias("asks"), "vec_id", "vector")
     visits = rows.where("asks").dropDuplicates(["vec_id"]).select(

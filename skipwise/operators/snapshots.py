@@ -141,21 +141,26 @@ def tumbling_hour_counts(events: DataFrame, key: str) -> DataFrame:
 def sliding_hour_counts(events: DataFrame, key: str, length_minutes: int = 60) -> DataFrame:
     """Plays and skips per key in ``[E - length, E)`` for every whole minute ``E``.
 
-    Events are first counted per key and minute; each minute's count is then
-    copied to the ``length`` window ends that cover it (``m + 1 .. m + length``
-    minutes) and summed. Empty windows give no row. On whole hours the result
-    equals :func:`tumbling_hour_counts`.
+    Events are first counted per key and minute. A minute's count enters the
+    window at the next minute and leaves it ``length`` minutes later, so a running
+    sum over these two changes gives every window, and rows are copied only where
+    a count holds for several minutes. Empty windows give no row. On whole hours
+    the result equals :func:`tumbling_hour_counts`.
     """
     minutes = events.groupBy(key, minute_floor(TS).alias("minute")).agg(
         *measures.play_partials(played_ms=None)
     )
-    offsets = F.sequence(F.lit(1), F.lit(length_minutes))
-    spread = minutes.select(
-        key, "minute", F.explode(offsets).alias("ahead"), "plays", "skips"
-    ).select(
-        key,
-        F.timestamp_micros(F.unix_micros("minute") + F.col("ahead").cast("bigint") * 60_000_000).alias(TS),
-        "plays",
-        "skips",
-    )
-    return spread.groupBy(key, TS).agg(*measures.merge_partials(with_play_time=False))
+    entry = F.unix_micros("minute") / 60_000_000 + 1
+    changes = minutes.select(key, F.explode(F.array(
+        F.struct(entry.cast("bigint").alias("at"), "plays", "skips"),
+        F.struct((entry + length_minutes).cast("bigint").alias("at"),
+                 (-F.col("plays")).alias("plays"), (-F.col("skips")).alias("skips")),
+    )).alias("change")).select(key, "change.*")
+    # The sums take in changes of an equal minute; only the last of those has minutes to fill.
+    ordered = Window.partitionBy(key).orderBy("at")
+    held = changes.select(
+        key, "at", F.lead("at").over(ordered).alias("until"),
+        F.sum("plays").over(ordered).alias("plays"), F.sum("skips").over(ordered).alias("skips"),
+    ).where("plays > 0 and at < until")
+    return held.withColumn("end", F.explode(F.sequence("at", F.col("until") - 1))).select(
+        key, F.timestamp_micros(F.col("end") * 60_000_000).alias(TS), "plays", "skips")

@@ -6,13 +6,14 @@ inclusive), copying its features whole (a null feature is never filled from an
 older row). Left rows with no such row, or a null key, keep nulls. Left rows
 are never dropped or duplicated.
 
-Spark has no as-of join, and a range join plans as a nested loop. Here each
-view row is valid on ``[s, min(next s, s + ttl)]``; those intervals are
-disjoint per key, so the view is expanded onto fixed time *cells* and joined to
-the left side with an equi-join on ``(key, cell)`` plus the interval check.
-That is one many-to-one join: Spark broadcasts the expanded view when it is
-small and otherwise sort-merge joins; a hot key's left rows are spread over
-its cells, and adaptive skew handling splits what remains.
+Spark has no as-of join, and a range join plans as a nested loop. Here the views
+that share a key form one timeline per key: each view row starts an interval that
+ends before the key's next row and holds the latest row of every view. The
+intervals are disjoint, so the timeline is expanded onto fixed time *cells* and
+joined to the left side once, with an equi-join on ``(key, cell)`` plus the interval
+check. Spark broadcasts the expanded timeline when it is small and otherwise
+sort-merge joins; a hot key's left rows are spread over its cells, and adaptive
+skew handling splits what remains.
 """
 
 from __future__ import annotations
@@ -40,31 +41,35 @@ class AsOfSide:
     matched_as: str | None = None  # optional output column holding the matched row's time
 
 
-def expand_to_cells(side: AsOfSide, cell: timedelta, tag: str) -> DataFrame:
-    """View rows copied onto every cell their validity interval touches.
+def timeline(sides: list[AsOfSide], cell: timedelta) -> DataFrame:
+    """Rows (__key, __s, __end, __cell, __v0, __v1, ...) for every cell an interval touches.
 
-    The interval of a row at ``s`` ends at ``s + ttl`` or just before the key's
-    next row, whichever comes first. The lead over the view is partitioned by
-    key; a view holds one row per key and period, so no task sees raw events.
+    ``__v<i>`` is the latest row of side i at ``__s``, whose features may have
+    outlived their TTL; the interval ends when those of all sides have. The
+    window is partitioned by key; a view holds one row per key and period, so no
+    task sees raw events.
     """
-    ttl_us, cell_us = _micros(side.ttl), _micros(cell)
-    nxt = Window.partitionBy(side.key).orderBy(TS)
-    s_us = F.unix_micros(TS)
-    rows = side.rows.select(
-        F.col(side.key).alias(f"{tag}_key"),
-        s_us.alias(f"{tag}_s"),
-        F.lead(s_us).over(nxt).alias(f"{tag}_next"),
-        *[F.col(c).alias(f"{tag}__{c}") for c in side.features],
-    ).where(F.col(f"{tag}_key").isNotNull())
-    end_us = F.least(
-        F.col(f"{tag}_s") + F.lit(ttl_us),
-        F.coalesce(F.col(f"{tag}_next") - 1, F.col(f"{tag}_s") + F.lit(ttl_us)),
+    rows = None
+    for i, side in enumerate(sides):
+        start = F.unix_micros(TS)
+        own = side.rows.where(F.col(side.key).isNotNull() & F.col(TS).isNotNull()).select(
+            F.col(side.key).alias("__key"), start.alias("__s"),
+            F.struct(start.alias("s"), *side.features).alias(f"__v{i}"),
+        )
+        rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    # The frame takes in rows of an equal time; all but one of those get an empty interval.
+    ordered = Window.partitionBy("__key").orderBy("__s")
+    latest = rows.select(
+        "__key", "__s", F.lead("__s").over(ordered).alias("__next"),
+        *[F.last(f"__v{i}", ignorenulls=True).over(ordered).alias(f"__v{i}") for i in range(len(sides))],
+    )
+    expiries = [F.col(f"__v{i}.s") + _micros(side.ttl) for i, side in enumerate(sides)]
+    end = F.least(F.col("__next") - 1, F.greatest(*expiries) if len(expiries) > 1 else expiries[0])
+    cell_us = _micros(cell)
+    return (
+        latest.withColumn("__end", end).drop("__next").where(F.col("__end") >= F.col("__s"))
+        .withColumn("__cell", F.explode(F.sequence(F.floor(F.col("__s") / cell_us), F.floor(F.col("__end") / cell_us))))
     )
-    first_cell = F.floor(F.col(f"{tag}_s") / cell_us)
-    last_cell = F.floor(end_us / cell_us)
-    return rows.withColumn(
-        f"{tag}_cell", F.explode(F.sequence(first_cell, F.greatest(first_cell, last_cell)))
-    ).where(end_us >= F.col(f"{tag}_s"))
 
 
 def asof_join(
@@ -74,35 +79,26 @@ def asof_join(
     cell: timedelta,
     key_col: str | None = None,
 ) -> DataFrame:
-    """Attach the features of every side that shares one key to ``left``.
+    """Attach the features of every side that shares one key to ``left``, in a single join.
 
-    All sides are expanded onto the same ``cell`` width and joined on
-    ``(key, cell)`` one after another, so the left rows are shuffled once for
-    the group. ``key_col`` names the left key column (default: the sides' key).
+    ``key_col`` names the left key column (default: the sides' key).
     """
     if not sides:
         return left
-    key = key_col or sides[0].key
-    cell_us = _micros(cell)
-    t_us = "__t_us"
-    left_cell = "__cell"
-    out = left.withColumn(t_us, F.unix_micros(ts_col)).withColumn(
-        left_cell, F.floor(F.col(t_us) / cell_us)
+    t_us = F.unix_micros(ts_col)
+    known = timeline(sides, cell)
+    rows = left.withColumn("__t_us", t_us).withColumn("__t_cell", F.floor(F.col("__t_us") / _micros(cell)))
+    joined = rows.join(
+        known,
+        (rows[key_col or sides[0].key] == known["__key"])
+        & (rows["__t_cell"] == known["__cell"])
+        & rows["__t_us"].between(known["__s"], known["__end"]),
+        "left",
     )
+    picked = []
     for i, side in enumerate(sides):
-        tag = f"__v{i}"
-        expanded = expand_to_cells(side, cell, tag)
-        cond = (
-            (out[key] == expanded[f"{tag}_key"])
-            & (out[left_cell] == expanded[f"{tag}_cell"])
-            & (expanded[f"{tag}_s"] <= out[t_us])
-            & (out[t_us] <= expanded[f"{tag}_s"] + F.lit(_micros(side.ttl)))
-            & (expanded[f"{tag}_next"].isNull() | (out[t_us] < expanded[f"{tag}_next"]))
-        )
-        out = out.join(expanded, cond, "left")
-        picked = [F.col(f"{tag}__{c}").alias(c) for c in side.features]
+        fresh = F.col("__t_us") <= F.col(f"__v{i}.s") + _micros(side.ttl)
+        picked += [F.when(fresh, F.col(f"__v{i}")[c]).alias(c) for c in side.features]
         if side.matched_as:
-            picked.append(F.timestamp_micros(F.col(f"{tag}_s")).alias(side.matched_as))
-        keep = [c for c in out.columns if not c.startswith(tag)]
-        out = out.select(*keep, *picked)
-    return out.drop(t_us, left_cell)
+            picked.append(F.when(fresh, F.timestamp_micros(f"__v{i}.s")).alias(side.matched_as))
+    return joined.select(*left.columns, *picked)

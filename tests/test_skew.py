@@ -51,3 +51,31 @@ def test_hot_user_matches_sql_with_skew_splitting(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_track_is_split(spark):
+    """Half the labels moved to one track and one time, which is made up: the joins split it and stay exact."""
+    plays = read_plays(spark, f"{SMALL}/plays.parquet")
+    codes = spark.read.parquet(f"{SMALL}/genre_codes.parquet")
+    rows = {"track_stats": views.build_track_stats(plays, codes), "track_realtime": views.build_track_realtime(plays),
+            "user_stats": views.build_user_stats(plays)}
+    busiest = plays.groupBy("track_id").count().orderBy(F.desc("count")).first()["track_id"]
+    noon = F.expr("timestamp '2026-04-10 12:00:00'")
+    moved = F.pmod(F.hash("event_id"), F.lit(2)) == 0
+    hot = labels(plays).repartition(8).select(
+        "event_id", "user_id", F.when(moved, F.lit(busiest)).otherwise(F.col("track_id")).alias("track_id"),
+        F.when(moved, noon).otherwise(F.col("event_timestamp")).alias("event_timestamp"))
+    plain = sorted(map(str, training.retrieve(hot, rows, "event_timestamp").collect()))
+    previous = {k: spark.conf.get(k, None) for k in FORCED_SKEW}
+    for k, v in FORCED_SKEW.items():
+        spark.conf.set(k, v)
+    try:
+        result = training.retrieve(hot, rows, "event_timestamp")
+        assert sorted(map(str, result.collect())) == plain
+        assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -12,14 +12,20 @@ with a smaller id, or further up in the same one. Three steps find all of them:
    agree on their first bytes are ordered by the ranks of a difference-cover
    sample: for any two positions, some short shift moves both into the sample.
    Equal windows end up side by side, and all but the earliest are removed.
+
+Text around a very frequent gram would not fit in one task. Its blocks are dealt out
+by their whole text instead, which settles copies of a block, and the windows of the
+blocks left are then dealt out and compared one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +36,10 @@ GRAM = 24
 GRAM_BITS = 48
 STARTS_AT_ONCE = 1 << 20
 BLOCK_TEXT_BYTES = 4 << 20
+#: A gram with more runs is crowded. A block is shorter than two windows, so other grams have less than BLOCK_TEXT_BYTES.
+CROWD_RUNS = BLOCK_TEXT_BYTES // (2 * MATCH)
+CROWDED = 1 << GRAM_BITS
+BLOCKS_OPENED_AT_ONCE = 512
 BUCKET_SUFFIXES = 1 << 19
 #: Every difference modulo 13 is a difference of two members.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -105,28 +115,41 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["doc_id", "gram", "run"])
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose gram another row has too; rows arrive sorted by gram."""
-    last, shared = None, False
+def _recurring(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """Rows whose gram another row has too; rows arrive sorted by gram.
+
+    Grams of more than ``crowd`` rows get the bit ``CROWDED``. No more than that
+    many rows of a gram are held until its size is known.
+    """
+    def marked(batch, count):
+        gram = batch.column("gram").to_numpy() | np.where(count > crowd, CROWDED, 0)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(gram), batch.column("run")], ["doc_id", "gram", "run"]).filter(pa.array(count > 1))
+
+    held, passing, passed = None, None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        if last is not None:
-            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         gram = batch.column("gram").to_numpy()
-        keep = np.zeros(len(gram), bool)
-        keep[0] = shared
-        same = gram[1:] == gram[:-1]
-        keep[1:] |= same
-        keep[:-1] |= same
-        yield batch.slice(0, len(gram) - 1).filter(pa.array(keep[:-1]))
-        last, shared = batch.slice(len(gram) - 1), keep[-1]
-    if last is not None and shared:
-        yield last
+        first = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
+        size = np.diff(np.append(first, len(gram)))
+        count = size.copy()
+        if gram[0] == passing:
+            count[0] += passed
+        if count[-1] > crowd:
+            end, held, passing, passed = len(gram), None, gram[-1], count[-1]
+        else:
+            end, passing = first[-1], None
+            held = batch.slice(end)
+        yield marked(batch.slice(0, end), np.repeat(count, size)[:end])
+    if held is not None:
+        yield marked(held, np.full(held.num_rows, held.num_rows))
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text under each recurring run."""
+    """The text under each recurring run; a hash of it takes the place of a crowded gram."""
     for batch in batches:
         for piece in bounded_slices(batch, "text"):
             runs = piece.column("_runs")
@@ -139,8 +162,11 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, size = run >> RUN_BITS, run & (1 << RUN_BITS) - 1
             blocks = [texts[i][a:b] for i, a, b in
                       zip(owner.to_pylist(), start.tolist(), (start + size + MATCH - 1).tolist(), strict=True)]
+            gram = flat.field("gram").to_numpy().copy()
+            for i in np.flatnonzero(gram & CROWDED).tolist():
+                gram[i] = CROWDED | xxhash.xxh64_intdigest(blocks[i]) >> 64 - GRAM_BITS
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id").take(owner), flat.field("gram"), pa.array(start), pa.array(blocks, pa.binary())],
+                [piece.column("doc_id").take(owner), pa.array(gram), pa.array(start), pa.array(blocks, pa.binary())],
                 ["doc_id", "gram", "start", "block"])
 
 
@@ -239,20 +265,27 @@ def _repeats_among(blocks: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return _runs(doc_id[block], start[block] + again[first] - bounds[block], np.diff(np.append(first, len(again))))
 
 
-def _runs(doc_id, start, size) -> pa.RecordBatch:
+def _runs(doc_id, start, size, window=None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(size, pa.int64())],
-        ["doc_id", "start", "size"])
+        [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(size, pa.int64()),
+         pa.nulls(len(size), pa.binary()) if window is None else pa.array(window, pa.binary())],
+        ["doc_id", "start", "size", "window"])
+
+
+def _windows(blocks: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    """Each window of the blocks (doc_id, start, text) with its bytes, still to be compared."""
+    found = [(doc, start + i, 1, text[i:i + MATCH]) for doc, start, text in blocks for i in range(len(text) - MATCH + 1)]
+    return _runs(*zip(*found, strict=True))
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows; blocks arrive sorted by gram, text, doc_id and start.
 
     Copies of a block follow its earliest one and are settled as they pass, so
-    only distinct blocks are held. Memory is set by ``BLOCK_TEXT_BYTES`` or by
-    the distinct texts around one gram, if those are more.
+    only distinct blocks are held, up to twice ``BLOCK_TEXT_BYTES``. Distinct
+    blocks of crowded grams are not held but given out window by window.
     """
-    held, held_bytes, gram, text, origin = [], 0, None, None, None
+    held, held_bytes, opened, gram, text, origin = [], 0, [], None, None, None
     for batch in batches:
         copies = []
         for doc, key, start, block in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -264,23 +297,56 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _repeats_among(held)
                 held, held_bytes = [], 0
             gram, text, origin = key, block, (doc, start)
+            if key & CROWDED:
+                opened.append((doc, start, block))
+                if len(opened) == BLOCKS_OPENED_AT_ONCE:
+                    yield _windows(opened)
+                    opened = []
+                continue
             held.append((doc, start, block))
             held_bytes += len(block)
         if copies:
             yield _runs(*zip(*copies, strict=True))
     if held:
         yield _repeats_among(held)
+    if opened:
+        yield _windows(opened)
+
+
+def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs without bytes as they are, and all windows but the earliest of equal ones.
+
+    Rows arrive sorted by window, doc_id and start.
+    """
+    origin = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if origin is not None:
+            batch = pa.Table.from_batches([origin, batch]).combine_chunks().to_batches()[0]
+        doc_id, start, _, window = batch.columns
+        doc_id, start, settled = doc_id.to_numpy(), start.to_numpy(), window.is_null().to_numpy(zero_copy_only=False)
+        first = np.ones(len(start), bool)
+        first[1:] = pa.compute.not_equal(window[1:], window[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+        earliest = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        later = (doc_id != doc_id[earliest]) | (start != start[earliest])
+        yield batch.select(["doc_id", "start", "size"]).filter(pa.array(settled | later))
+        origin = None if settled[-1] else batch.slice(earliest[-1], 1)
 
 
 def repeated_runs(df: DataFrame) -> DataFrame:
     """Runs (doc_id, start, size) of windows in ``df`` (doc_id, text, ...) that also start earlier."""
     runs = df.select("doc_id", "text").where("doc_id is not null").mapInArrow(_find_runs, RUN)
-    shared = runs.repartition("gram").sortWithinPartitions("gram").mapInArrow(_recurring, RUN)
+    shared = runs.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+        partial(_recurring, crowd=CROWD_RUNS), RUN)
     by_text = shared.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "run")).alias("_runs"))
     blocks = df.join(by_text, "doc_id", "left").mapInArrow(
         _cut_blocks, "doc_id long, gram long, start long, block binary")
-    return (blocks.repartition("gram").sortWithinPartitions("gram", "block", "doc_id", "start")
-            .mapInArrow(_find_repeats, "doc_id long, start long, size long"))
+    found = (blocks.repartition("gram").sortWithinPartitions("gram", "block", "doc_id", "start")
+             .mapInArrow(_find_repeats, "doc_id long, start long, size long, window binary"))
+    spread = F.when(F.col("window").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("window"))
+    return (found.repartition(spread).sortWithinPartitions("window", "doc_id", "start")
+            .mapInArrow(_later_windows, "doc_id long, start long, size long"))
 
 
 def cut_text(text: bytes | None, runs: list[dict] | None) -> tuple[bytes, str, int, int, int]:

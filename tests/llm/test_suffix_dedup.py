@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skipwise.llm import suffix_dedup as dedup
@@ -60,6 +61,32 @@ def test_suffix_buckets_find_all_repeated_windows(monkeypatch):
     assert dedup.repeated_windows(data, starts).tolist() == want
 
 
+@pytest.mark.parametrize("crowd", [1, 3])
+def test_crowded_grams_give_the_same_result(spark, monkeypatch, crowd):
+    monkeypatch.setattr(dedup, "CROWD_RUNS", crowd)
+    texts = sample_texts()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (bytes(r["kept_bytes"]), r["n_bytes"], r["n_removed"], r["n_spans"])
+           for r in dedup.remove_repeats(docs).collect()}
+    assert got == plain_cut(texts)
+
+
+def test_texts_around_a_crowded_gram_are_spread_and_not_held(monkeypatch):
+    line = b"a common line that stands in very many documents"
+    blocks = [(i, 0, b"%040d" % i + line + b"%040d" % i) for i in range(50)]
+    runs = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "gram": [5] * 50, "run": [1] * 50})
+    marked = [g for part in dedup._recurring(iter([runs.slice(0, 20), runs.slice(20)]), 30) for g in part["gram"].to_pylist()]
+    assert marked == [5 | dedup.CROWDED] * 50
+    cut = pa.RecordBatch.from_arrays(
+        [pa.array([b[0] for b in blocks]), pa.array([b[2] for b in blocks], pa.binary()),
+         pa.array([[{"gram": g, "run": 29}] for g in marked])], ["doc_id", "text", "_runs"])
+    dealt = next(dedup._cut_blocks(iter([cut])))
+    assert len(set(dealt["gram"].to_pylist())) == 50
+    monkeypatch.setattr(dedup, "_repeats_among", lambda held: pytest.fail("texts around a crowded gram were held"))
+    found = list(dedup._find_repeats(iter([dealt])))
+    assert sum(part.num_rows for part in found) == 50 * 29
+
+
 def test_odd_rows(spark):
     text = "one rather long line of words made up for this test " * 2 + "and its end"
     rows = [(3, text), (3, text), (None, text), (9, text)]

@@ -6,20 +6,28 @@ turn before, given another role, or parted by an inserted empty turn. Dynamic
 programming over the states of that automaton finds the cheapest repair.
 
 A stretch of turns acts on the states like a small matrix, and matrices combine, so
-a very long conversation is solved in segments on different machines.
+a very long conversation is solved in segments on different machines. Segments are cut
+by number of rows in sorted order, so repeated or missing turn numbers don't matter.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skipwise.session import shared_dir
+
 SEGMENT_TURNS = 1024
+#: So much of a text decides its range; the rest only its place within it.
+RANGE_CHARS = 100
 START, SYSTEM, USER, ASSISTANT = range(4)
 STATES = ("", "system", "user", "assistant")
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
@@ -154,6 +162,14 @@ def _batches(rows: Iterator[tuple], names: list[str], kinds: list[pa.DataType])
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)], names)
 
 
+def _number_segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows with ``part``, which grows by one every ``size`` rows and from each partition to the next."""
+    first, seen = TaskContext.get().partitionId() << 40, 0
+    for batch in batches:
+        yield batch.append_column("part", pa.array(first + (seen + np.arange(batch.num_rows)) // size))
+        seen += batch.num_rows
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """One row for each turn of ``turns`` (conv_id, turn, role, text): its repaired role and rendered text.
 
@@ -164,10 +180,14 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     and repeated turns of one role merge. Rows without a conv_id form one
     conversation.
     """
-    part = F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit((1 << 63) - 1)).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", "role", "text")
-    order = [F.col("conv_id"), F.col("part"), F.col("turn"), F.col("role"), F.col("text")]
-    grouped = rows.repartition("conv_id", "part").sortWithinPartitions(*order)
+    shared_dir(turns.sparkSession)
+    place = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role")]
+    # Saved, since ranges drawn anew could cut the segments elsewhere.
+    rows = (turns.select("conv_id", "turn", "role", "text")
+            .repartitionByRange(*place, F.substring("text", 1, RANGE_CHARS)).sortWithinPartitions(*place, "text")
+            .mapInArrow(partial(_number_segments, size=SEGMENT_TURNS),
+                        "conv_id long, turn long, role string, text string, part long")
+            .select("conv_id", "part", "turn", "role", "text").checkpoint())
 
     def summarise(batches):
         found = ((*key, segment_costs([role_state(r[3]) for r in own]))
@@ -195,9 +215,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         return _batches(repaired(), ["conv_id", "turn", "new_role", "action", "n_inserted", "rendered"],
                         [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string()])
 
-    costs = grouped.mapInArrow(summarise, "conv_id long, part long, costs array<double>")
+    costs = rows.mapInArrow(summarise, "conv_id long, part long, costs array<double>")
     states = costs.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
         choose, "conv long, segment long, before int, after int, first boolean, last boolean")
     joined = rows.join(states, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("segment")))
-    return (joined.drop("conv", "segment").repartition("conv_id", "part").sortWithinPartitions(*order)
+    return (joined.drop("conv", "segment").repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *place[1:], "text")
             .mapInArrow(finish, "conv_id long, turn long, new_role string, action string, n_inserted int, rendered string"))

@@ -1,3 +1,4 @@
+import re
 from itertools import product
 
 import pytest
@@ -63,3 +64,25 @@ def test_conversations_become_legal_and_keep_their_texts(spark, monkeypatch, seg
     by = {(r["conv_id"], r["turn"]): r["action"] for r in got}
     assert (by[2, 0], by[2, 1], by[1, 1]) == ("keep", "merge", "keep")
     assert chat.repair_conversations(turns.limit(0)).count() == 0
+
+
+def test_segments_are_short_whatever_the_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SEGMENT_TURNS", 8)
+    sizes = spark.sparkContext.accumulator(0)
+    repair = chat.repair
+
+    def watched(roles, before, after):
+        sizes.add(len(roles) > 8)
+        return repair(roles, before, after)
+
+    monkeypatch.setattr(chat, "repair", watched)
+    # Chat turns made up for the test.
+    rows = [(conv, turn, role, f"[{i}]") for conv, turn in ((None, 0), (1, None), (2, 3))
+            for i, role in enumerate(["user", "assistant", "system"] * 30)]
+    got = chat.repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == len(rows)
+    assert sizes.value == 0
+    for conv in (None, 1, 2):
+        parts = [r["rendered"] for r in got if r["conv_id"] == conv]
+        assert sum(p.endswith("<|im_end|>\n") for p in parts) == 1
+        assert sorted(re.findall(r"\[\d+\]", "".join(parts))) == sorted(f"[{i}]" for i in range(90))

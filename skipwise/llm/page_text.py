@@ -33,23 +33,28 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Running text of an article; it stays even if many pages repeat it.
 FLOW = HEADINGS | {"p", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "figcaption", "table", "tr", "td", "th"}
 DROPPED = frozenset(
-    "head title script style noscript template nav aside footer form button select textarea iframe object svg canvas "
+    "head title script style noscript template nav aside footer button select textarea iframe object svg canvas "
     "audio video dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog form menu".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related respond share "
     "sharing sidebar social sponsored subscribe".split())
+#: Class names on the page as a whole describe it, not a part to leave out.
+WHOLE = frozenset({"html", "body", "article", "main"})
+#: Ways to leave an element out: for its name, role or as a form, unless it holds the main content; or in any case.
+BY_NAME, ALWAYS = 1, 2
 NAME = re.compile(r"[A-Za-z0-9]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "region", "digest", "subtree", "text")
+    __slots__ = ("tag", "parent", "reason", "dropped", "region", "digest", "subtree", "size")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool, region: int, name: str):
-        self.tag, self.parent, self.dropped, self.region = tag, parent, dropped, region
+    def __init__(self, tag: str, parent: Element | None, reason: int, region: int, name: str):
+        self.tag, self.parent, self.reason, self.region = tag, parent, reason, region
+        self.dropped = max(parent.dropped if parent else 0, 0 if tag in WHOLE else reason)
         self.digest = xxhash.xxh64(f"{tag} {name}")
-        self.subtree, self.text = 0, False
+        self.subtree, self.size = 0, 0
 
 
 class Page(HTMLParser):
@@ -60,13 +65,36 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.top = Element("", None, False, 0, "")
+        self.top = Element("", None, 0, 0, "")
         self.open, self.elements, self.blocks, self.pending = [self.top], [], [], []
+        self.contents = []
         self.feed(html)
         self.close()
         while len(self.open) > 1:
             self._end()
         self._break()
+        if any(e.dropped == BY_NAME for e in self.contents):
+            self._keep_wrappers()
+
+    def _keep_wrappers(self) -> None:
+        """Keep elements that were left out for their name but hold the main part or a chief article.
+
+        Chief are the first and the longest article, and others of at least half that
+        length unless they are named like comments or adverts themselves.
+        """
+        found = [e for e in self.contents if e.dropped != ALWAYS]
+        articles = [e for e in found if e.tag == "article"]
+        longest = max(articles, key=lambda e: e.size, default=None)
+        wrappers = set()
+        for element in found:
+            if (element.tag != "article" or element is longest or element is articles[0]
+                    or not element.reason and 2 * element.size >= longest.size):
+                while element is not None and element not in wrappers:
+                    wrappers.add(element)
+                    element = element.parent
+        for element in self.elements:
+            kept = element.tag in WHOLE or element.reason == BY_NAME and element in wrappers
+            element.dropped = max(element.parent.dropped, 0 if kept else element.reason)
 
     def _break(self) -> None:
         text = " ".join("".join(self.pending).split())
@@ -74,14 +102,14 @@ class Page(HTMLParser):
         if text:
             self.blocks.append((text, self.open[-1]))
             self.open[-1].digest.update(text.encode("utf-8", "replace"))
-            self.open[-1].text = True
+            self.open[-1].size += len(text)
 
     def _end(self) -> None:
         self._break()
         element = self.open.pop()
         element.subtree = element.digest.intdigest() - (1 << 63)
         element.parent.digest.update(element.digest.digest())
-        element.parent.text |= element.text
+        element.parent.size += element.size
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br" or tag == "img":
@@ -90,9 +118,12 @@ class Page(HTMLParser):
             return
         given = dict(attrs)
         name = f"{given.get('class') or ''} {given.get('id') or ''}"
-        dropped = (not DROPPED_NAMES.isdisjoint(NAME.findall(name.lower())) or "hidden" in given
-                   or given.get("role") in DROPPED_ROLES or given.get("aria-hidden") == "true")
-        if tag in INLINE and not dropped:
+        reason = 0
+        if "hidden" in given or given.get("aria-hidden") == "true":
+            reason = ALWAYS
+        elif tag == "form" or given.get("role") in DROPPED_ROLES or not DROPPED_NAMES.isdisjoint(NAME.findall(name.lower())):
+            reason = BY_NAME
+        if tag in INLINE and not reason:
             return
         self._break()
         if tag == "hr":
@@ -101,11 +132,13 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self._close_open({"p"} | (HEADINGS if tag in HEADINGS else set()), SCOPES | {"div", "section", "td", "li"})
         above = self.open[-1]
-        region = max(above.region, 2 if tag == "article" else tag == "main" or given.get("role") == "main")
-        dropped |= tag in DROPPED or tag == "header" and region < 2
-        # Class names on the page as a whole describe it, not a part to leave out.
-        element = Element(tag, above, above.dropped or dropped and tag not in {"html", "body", "article", "main"},
-                          int(region), name)
+        main = tag == "main" or given.get("role") == "main"
+        region = max(above.region, 2 if tag == "article" else int(main))
+        if tag in DROPPED or tag == "header" and region < 2:
+            reason = ALWAYS
+        element = Element(tag, above, reason, region, name)
+        if main or tag == "article":
+            self.contents.append(element)
         self.open.append(element)
         self.elements.append(element)
 
@@ -135,7 +168,7 @@ class Page(HTMLParser):
 
     def template_candidates(self) -> set[int]:
         """Hashes of subtrees with text that would go if other pages of the site had them too."""
-        return {e.subtree for e in self.elements if e.text and removable(e)}
+        return {e.subtree for e in self.elements if e.size and removable(e)}
 
     def main_text(self, templates: set[int]) -> str:
         return "\n".join(text for text, e in self.main_blocks() if not inside(e, templates))

@@ -21,6 +21,19 @@ def test_page_without_article_takes_main_part_or_body():
     assert Page("<div>a<!-- b --><p>c<div>d</div></p></td>e<hr>f").main_text(set()) == "a\nc\nd\ne\nf"
 
 
+def test_wrappers_of_the_story_stay_whatever_their_name():
+    story = "<article class='post tag-social'><p>A story of some length</p></article>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='has-sidebar'", "form", "div role='form'"):
+        assert Page(f"<{wrapper}>{story}<div class='ad'>Buy</div></{wrapper.split()[0]}>").main_text(set()) == "A story of some length"
+    assert Page("<div id='social'><div role='main' class='no-sidebar'>a</div></div>").main_text(set()) == "a"
+    comments = "<div id='comments'><article class='comment'>Very nice story</article></div>"
+    related = "<div class='related'><article>Next</article></div>"
+    assert Page(f"<div class='has-sidebar'>{story}{comments}{related}</div>").main_text(set()) == "A story of some length"
+    long_comment = comments.replace("story", "story, and now I tell mine")
+    assert Page(f"<div class='has-sidebar'>{story}</div>{long_comment}").main_text(set()).startswith("A story of some length")
+    assert Page(f"<div hidden>{story}</div><p>b</p>").main_text(set()) == "b"
+
+
 def test_templates_go_and_copies_stay(spark):
     def html(i, words):
         return (f"<body><div><p>Welcome to our site</p></div><section><p>{words}</p></section>"

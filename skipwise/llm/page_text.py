@@ -60,7 +60,7 @@ class Element:
 class Page(HTMLParser):
     """Blocks of text of a page, each with the element that holds it.
 
-    Region 2 is an article, 1 the main part, 0 the rest of the body.
+    A region is the sum of 1 in the main part and 2 in an article.
     """
 
     def __init__(self, html: str):
@@ -133,8 +133,8 @@ class Page(HTMLParser):
             self._close_open({"p"} | (HEADINGS if tag in HEADINGS else set()), SCOPES | {"div", "section", "td", "li"})
         above = self.open[-1]
         main = tag == "main" or given.get("role") == "main"
-        region = max(above.region, 2 if tag == "article" else int(main))
-        if tag in DROPPED or tag == "header" and region < 2:
+        region = above.region | main | 2 * (tag == "article")
+        if tag in DROPPED or tag == "header" and not region & 2:
             reason = ALWAYS
         element = Element(tag, above, reason, region, name)
         if main or tag == "article":
@@ -161,10 +161,17 @@ class Page(HTMLParser):
         self.pending.append(data)
 
     def main_blocks(self) -> list[tuple[str, Element]]:
-        """Blocks of the articles, else of the main part, else of the body, without dropped elements."""
+        """Blocks of the main part, or of the body if it has none, without dropped elements.
+
+        Where articles hold most of that text, only they count. Articles beside the
+        main part belong to it.
+        """
         kept = [(text, e) for text, e in self.blocks if not e.dropped]
-        region = max((e.region for _, e in kept), default=0)
-        return [(text, e) for text, e in kept if e.region == region]
+        if any(e.region & 1 for _, e in kept):
+            kept = [(text, e) for text, e in kept if e.region]
+        articles = [(text, e) for text, e in kept if e.region & 2]
+        most = 2 * sum(len(text) for text, _ in articles) > sum(len(text) for text, _ in kept)
+        return articles if most else kept
 
     def template_candidates(self) -> set[int]:
         """Hashes of subtrees with text that would go if other pages of the site had them too."""
@@ -176,7 +183,7 @@ class Page(HTMLParser):
 
 def removable(element: Element) -> bool:
     """Whether an element may be part of a template: not one that holds an article, nor its running text."""
-    if element.region == 2:
+    if element.region & 2:
         return element.tag not in FLOW and element.tag != "article"
     return element.tag not in {"html", "body", "main"}
 

@@ -34,6 +34,13 @@ def test_wrappers_of_the_story_stay_whatever_their_name():
     assert Page(f"<div hidden>{story}</div><p>b</p>").main_text(set()) == "b"
 
 
+def test_a_small_article_does_not_replace_the_story():
+    card = "<article>Read next</article>"
+    assert Page(f"<main><p>The whole story stands here</p>{card}</main>").main_text(set()) == "The whole story stands here\nRead next"
+    assert Page(f"<div>The whole story stands here</div>{card}").main_text(set()) == "The whole story stands here\nRead next"
+    assert Page("<main>Top</main><article>The whole story stands here</article>").main_text(set()) == "The whole story stands here"
+
+
 def test_templates_go_and_copies_stay(spark):
     def html(i, words):
         return (f"<body><div><p>Welcome to our site</p></div><section><p>{words}</p></section>"

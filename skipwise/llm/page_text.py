@@ -196,7 +196,7 @@ def inside(element: Element | None, templates: set[int]) -> bool:
     return False
 
 
-def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def site_templates(pages: DataFrame, min_pages: int) -> DataFrame:
     """Rows (page_id, _templates): hashes of the template subtrees that each page has.
 
     Pages of a host with equal main text count as one, so copies of an article
@@ -220,25 +220,23 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
     hashed = pages.select("page_id", "_host", "html").mapInArrow(
         candidates, "page_id long, host string, content long, subtrees array<long>").checkpoint()
     each = hashed.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
-    sizes = hashed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("of"))
     counts = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    templates = (counts.where(F.col("n") >= min_pages).join(sizes, "host")
-                 .where(F.col("n") >= min_share * F.col("of")).select("host", "subtree"))
+    templates = counts.where(F.col("n") >= min_pages).select("host", "subtree")
     return (each.join(templates, ["host", "subtree"]).groupBy("page_id")
             .agg(F.collect_set("subtree").alias("_templates")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """``pages`` (page_id, url, html, ...) with text: blocks in page order, one a line.
 
-    A subtree is a template if at least ``min_pages`` pages and ``min_share`` of
-    its host's pages have it. Running text of an article stays in any case. A
+    A subtree is a template if at least ``min_pages`` pages of its host have it,
+    however many pages the host has. Running text of an article stays in any case. A
     null html counts as empty and gives an empty text; pages without a host are
     compared with each other. A column named text in ``pages`` gives way.
     """
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     pages = pages.withColumn("_host", host)
-    joined = pages.join(site_templates(pages, min_pages, min_share), "page_id", "left")
+    joined = pages.join(site_templates(pages, min_pages), "page_id", "left")
 
     def extract(batch: pa.RecordBatch) -> list:
         return [[Page(html or "").main_text(set(own or ())) for html, own in

@@ -41,6 +41,13 @@ def test_a_small_article_does_not_replace_the_story():
     assert Page("<main>Top</main><article>The whole story stands here</article>").main_text(set()) == "The whole story stands here"
 
 
+def test_templates_do_not_depend_on_the_size_of_the_host(spark):
+    box = "<div>Follow us today</div>"
+    rows = [(i, "http://a.example/", f"<article><p>story {i}</p>{box if i < 6 else ''}</article>") for i in range(100)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["text"] for r in got.collect()} == {f"story {i}" for i in range(100)}
+
+
 def test_templates_go_and_copies_stay(spark):
     def html(i, words):
         return (f"<body><div><p>Welcome to our site</p></div><section><p>{words}</p></section>"

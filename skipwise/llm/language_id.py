@@ -97,14 +97,15 @@ def build_model(languages: list[str], language: np.ndarray, gram: np.ndarray, co
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang",
           texts_per_language: int = 400) -> PartialMatchModel | None:
-    """Model from about ``texts_per_language`` texts of each language, taken whole.
+    """Model from about ``texts_per_language`` different texts of each language, taken whole.
 
     The sample bounds the model's size; which texts it takes depends on their
-    content alone. Null texts and languages are left out; None if nothing is left.
+    content alone, and copies of a text count once. Null texts and languages are left out; None if nothing is left.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where(
         "text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
@@ -125,7 +126,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
                             [pa.array(np.full(len(keys), i, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
                             ["language", "gram", "n"])
 
-    sample = rows.where(draw < share[F.col("lang")]).select("text", number[F.col("lang")].alias("language"))
+    sample = rows.where(draw < share[F.col("lang")]).select("text", number[F.col("lang")].alias("language")).distinct()
     counts = (sample.mapInArrow(count, "language int, gram long, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow())
     if not counts.num_rows:

@@ -52,6 +52,15 @@ def test_code_lengths_equal_a_plain_walk(spark, monkeypatch):
     assert np.allclose(got, want, atol=1e-3)
 
 
+def test_copies_of_a_text_count_once(spark):
+    once = model_of(spark, TEXTS)
+    copied = {lang: own + own[:1] * 700 for lang, own in TEXTS.items()}
+    rows = [(t, lang) for lang, own in copied.items() for t in own]
+    model = lid.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=2)
+    texts = [t.encode() for own in TEXTS.values() for t in own]
+    assert np.allclose(lid.text_code_lengths(model, texts), lid.text_code_lengths(once, texts))
+
+
 def test_odd_rows(spark):
     model = model_of(spark, TEXTS)
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 - 7!"), (4, "the other"), (None, "die alte Stadt")],

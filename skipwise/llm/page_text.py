@@ -218,7 +218,7 @@ def site_templates(pages: DataFrame, min_pages: int) -> DataFrame:
                      pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "content", "subtrees"])
 
     hashed = pages.select("page_id", "_host", "html").mapInArrow(
-        candidates, "page_id long, host string, content long, subtrees array<long>").checkpoint()
+        candidates, "page_id long, host long, content long, subtrees array<long>").checkpoint()
     each = hashed.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
     counts = each.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
     templates = counts.where(F.col("n") >= min_pages).select("host", "subtree")
@@ -235,11 +235,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     compared with each other. A column named text in ``pages`` gives way.
     """
     host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
-    pages = pages.withColumn("_host", host)
-    joined = pages.join(site_templates(pages, min_pages), "page_id", "left")
+    templates = site_templates(pages.withColumn("_host", F.xxhash64(host)), min_pages)
+    joined = pages.join(templates, "page_id", "left")
 
     def extract(batch: pa.RecordBatch) -> list:
         return [[Page(html or "").main_text(set(own or ())) for html, own in
                  zip(batch.column("html").to_pylist(), batch.column("_templates").to_pylist(), strict=True)]]
 
-    return append_columns(joined, "html", "text string", extract).drop("_host", "_templates")
+    return append_columns(joined, "html", "text string", extract).drop("_templates")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skipwise.llm.chat_repair import repair_conversations
+from skipwise.llm.importance_resampling import resample_to_target
+from skipwise.llm.katz_model import katz_scores
 from skipwise.llm.language_id import held_out, predict_language, train
 from skipwise.llm.packaged_warc import read_packages, write_packages
 from skipwise.llm.page_text import extract_main_text
@@ -21,10 +23,12 @@ from skipwise.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from skipwise.llm.simhash import simhash_components
 from skipwise.llm.source_mixing import mix_sources
 from skipwise.llm.suffix_dedup import remove_repeats
+from skipwise.llm.token_alignment import align_tokens, with_link_counts
 from skipwise.llm.vantage_search import nearest_neighbours
 from skipwise.session import shared_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -99,3 +103,25 @@ def pages_archived(spark: SparkSession, folder: str) -> DataFrame:
 def conversations_repaired(spark: SparkSession, folder: str) -> DataFrame:
     """Every turn with its repaired role and its part of the rendered conversation."""
     return repair_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def documents_aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common the linked ids are."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_TOKENIZER), encoding="utf-8") as file:
+        aligned = align_tokens(docs, file.read(), piece_model())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document and rank of those drawn for their likeness to the benchmark texts."""
+    return resample_to_target(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")))
+
+
+def documents_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from the model."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_back = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return katz_scores(docs, ~held_back).select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

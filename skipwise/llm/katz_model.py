@@ -16,11 +16,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +27,11 @@ from skipwise.llm.arrow_columns import utf8_bytes
 from skipwise.session import shared_dir
 
 ORDER = 2
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
 START, END = 1, 2
+SPACES = bytes(32 if b in b"\t\n\v\f\r" else b for b in range(256))
 EXCHANGED = "kind string, n int, bucket int, slice long, keys binary, figures binary, tally array<long>"
 
 
@@ -64,29 +63,45 @@ def follow(history: np.ndarray | np.uint64, token: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(32)
 
 
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in lower case, eight bytes at a time, and the number of words of each text."""
+    data = b" ".join([b"", *texts, bytes(8)]).lower().translate(SPACES)
+    spaced = np.frombuffer(data, np.uint8)[:-8] == 32
+    begins = np.flatnonzero(spaced[:-1] & ~spaced[1:]) + 1
+    size = np.flatnonzero(~spaced[:-1] & spaced[1:]) + 1 - begins
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    words, left, at = size.astype(np.uint64), np.arange(len(begins)), 0
+    while len(left):
+        unused = np.maximum(8 - (size[left] - at), 0).astype(np.uint64) * np.uint64(8)
+        words[left] = follow(words[left], eights[begins[left] + at] << unused)
+        at += 8
+        left = left[size[left] > at]
+    return words, np.diff(np.searchsorted(begins, np.cumsum([0, *(len(t) + 1 for t in texts)]), "right"))
+
+
 class Tokens:
     """The tokens of some texts: lower-case words and an end, after start marks that are not scored."""
 
     def __init__(self, texts: list[bytes | None], order: int):
-        parts = [(t or b"").lower().split() for t in texts]
-        words = list(chain.from_iterable(parts))
-        hashes = {w: xxhash.xxh3_64_intdigest(w) for w in set(words)}
-        size = np.array([len(p) for p in parts], np.int64) + 1
+        words, size = hashed_words([t or b"" for t in texts])
+        size += 1
         self.doc = np.repeat(np.arange(len(texts)), size)
         self.place = np.arange(len(self.doc)) + (self.doc + 1) * (order - 1)
         self.tokens = np.full(len(self.doc) + len(texts) * (order - 1), START, np.uint64)
-        scored = np.full(len(self.doc), END, np.uint64)
         inner = np.ones(len(self.doc), bool)
         inner[np.cumsum(size) - 1] = False
-        scored[inner] = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-        self.tokens[self.place] = scored
+        self.tokens[self.place[inner]] = words
+        self.tokens[self.place[~inner]] = END
+        self.known: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
     def runs(self, n: int, before: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Distinct hashes of the n tokens that end ``before`` tokens earlier, and which one each token has."""
-        key = np.full(len(self.place), n, np.uint64)
-        for back in range(n - 1 + before, before - 1, -1):
-            key = follow(key, self.tokens[self.place - back])
-        return np.unique(key, return_inverse=True)
+        if (n, before) not in self.known:
+            key = np.full(len(self.place), n, np.uint64)
+            for back in range(n - 1 + before, before - 1, -1):
+                key = follow(key, self.tokens[self.place - back])
+            self.known[n, before] = np.unique(key, return_inverse=True)
+        return self.known[n, before]
 
 
 def questions(kind: str, n: int, part: int, buckets: int, keys: np.ndarray, figures: np.ndarray) -> list[dict]:

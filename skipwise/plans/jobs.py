@@ -15,12 +15,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skipwise.definitions import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS, service_from_specs
+from skipwise.functions.time import utc
 from skipwise.plans import views
 from skipwise.session import store_root, use_utc
 from skipwise.sources.plays import HISTORY_END, HISTORY_START, read_plays
+from skipwise.sources.push_log import PushLog
 from skipwise.sources.store import TableStore
 
 INCREMENT_DAY = date(2026, 4, 30)
+HOLDOUT_FROM = utc("2026-04-24 00:00")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -277,6 +280,39 @@ def push_online_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_pushes(store, read_table(spark, tables_dir, "track_pushes"), f"online/track_realtime-{store.new_version()}")
 
 
+def push_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold a log of pushed windows into its history and current tables; return the history."""
+    from skipwise.sources.push_log import marked_current
+
+    store = _setup(spark)
+    log = PushLog(store, f"online/pushes-{store.new_version()}")
+    log.append(read_table(spark, tables_dir, "track_pushes"), 0)
+    log.fold()
+    return marked_current(log)
+
+
+def live_feature_serving(spark: SparkSession, tables_dir: str, log: PushLog) -> DataFrame:
+    """Features served to each request: daily ones as of its time, and the windows a stream pushed to ``log``."""
+    from skipwise.plans.online import live_features
+
+    store = _setup(spark)
+    with _shared_views_and_labels(spark, tables_dir) as (rows, _):
+        served = live_features(read_table(spark, tables_dir, "predict_requests"), rows, log.history())
+        path = store.publish(served, "served_live")
+    return spark.read.parquet(path)
+
+
+def archive_to_online_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge archived messages into the plays, rebuild the daily views and load their online tables."""
+    from skipwise.plans.daily_cycle import merged_history, refresh_daily_tables
+
+    store = _setup(spark)
+    path = store.publish(
+        merged_history(read_table(spark, tables_dir, "plays"), read_table(spark, tables_dir, "play_messages")),
+        "merged_plays")
+    return refresh_daily_tables(store, spark.read.parquet(path), read_table(spark, tables_dir, "genre_codes"))
+
+
 def _online_tables(spark: SparkSession, tables_dir: str):
     from skipwise.plans.online import online_tables
 
@@ -339,6 +375,27 @@ def skip_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(scores)
 
 
+def skip_model_holdout(spark: SparkSession, tables_dir: str, cutoff: datetime = HOLDOUT_FROM) -> DataFrame:
+    """Train on plays before ``cutoff``, score the later ones, and write metrics and model."""
+    from skipwise.plans import holdout, model, training
+
+    store = _setup(spark)
+    service = _service(spark, tables_dir)
+    with _shared_views_and_labels(spark, tables_dir) as (rows, lab):
+        path = store.publish(
+            model.training_vectors(training.training_set(lab, rows), service.feature_names, ["event_timestamp"]),
+            "holdout/vectors")
+    vectors = spark.read.parquet(path)
+    older = vectors.where(F.col("event_timestamp") < F.lit(cutoff))
+    share = older.agg(F.avg("label")).first()[0]
+    fitted = model.fit(older)
+    model.save(store, fitted, service.feature_names, tables_dir, model.HOLDOUT_TABLE, cutoff)
+    later = vectors.where(F.col("event_timestamp") >= F.lit(cutoff))
+    scores = spark.read.parquet(store.publish(model.score(fitted, later, ["event_id", "label"]), "holdout/scores"))
+    store.publish(holdout.holdout_metrics(scores, share), "holdout/metrics")
+    return scores
+
+
 def _model_for(spark: SparkSession, tables_dir: str, store: TableStore):
     from skipwise.plans import model
 
@@ -365,6 +422,20 @@ def batch_skip_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("request_id", "request_ts_epoch", "p_skip")
 
 
+def served_score_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged score with the play that followed; writes the calibration and training tables."""
+    from skipwise.plans import outcomes
+    from skipwise.sources.plays import labels
+
+    store = _setup(spark)
+    found = outcomes.with_outcomes(read_table(spark, tables_dir, "served_features"),
+                                   labels(read_table(spark, tables_dir, "plays")))
+    found = spark.read.parquet(store.publish(found, "served_outcomes/lines"))
+    store.publish(outcomes.calibration(found), "served_outcomes/calibration")
+    store.publish(found.where("event_id is not null"), "served_outcomes/training")
+    return found.select("request_id", "request_ts_epoch", "p_skip", "event_id", "event_timestamp", "label")
+
+
 # -- monitoring --------------------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,13 +56,14 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def committed_below(self, folder: str, names: str = "*") -> list[str]:
+        """Names of the completed writes in ``folder`` that match a pattern, in order (one listing call)."""
+        fs, pattern = self._path(f"{folder}/{names}/{SUCCESS}")
+        return sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+
     def versions(self, name: str) -> list[str]:
-        """Committed versions of a table, oldest first (one listing call)."""
-        fs, pattern = self._path(f"{self.table_dir(name)}/v*/{SUCCESS}")
-        found = fs.globStatus(pattern)
-        if found is None:
-            return []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        """Committed versions of a table, oldest first."""
+        return self.committed_below(self.table_dir(name), "v*")
 
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)
@@ -81,8 +83,10 @@ class TableStore:
     def props(self, name: str) -> dict:
         """Properties stored with the current version (empty when none)."""
         path = self.current_path(name)
-        if path is None:
-            return {}
+        return {} if path is None else self.props_at(path)
+
+    def props_at(self, path: str) -> dict:
+        """Properties stored with the version at ``path`` (empty when none)."""
         fs, p = self._path(f"{path}{PROPS_SUFFIX}")
         if not fs.exists(p):
             return {}
@@ -95,6 +99,14 @@ class TableStore:
             stream.close()
         return json.loads(text) if text else {}
 
+    def _write_props(self, path: str, props: dict) -> None:
+        fs, p = self._path(f"{path}{PROPS_SUFFIX}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps(props, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+
     @staticmethod
     def new_version() -> str:
         return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -117,12 +129,7 @@ class TableStore:
         version = version or self.new_version()
         path = f"{self.table_dir(name)}/{version}"
         if props is not None:
-            fs, p = self._path(f"{path}{PROPS_SUFFIX}")
-            out = fs.create(p, True)
-            try:
-                out.write(bytearray(json.dumps(props, sort_keys=True).encode("utf-8")))
-            finally:
-                out.close()
+            self._write_props(path, props)
         if partition_by:
             # Group each output partition's rows before writing (adaptive execution
             # splits oversized ones), so the table does not get one small file per
@@ -136,6 +143,21 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def publish_together(self, tables: dict[str, DataFrame], name: str, props: Callable[[str], dict] | dict,
+                         partition_by: dict[str, list[str]] | None = None) -> str:
+        """Write several tables as subfolders of one new version of ``name``; readers switch to all at once.
+
+        ``props`` may be a function of the version's folder. Returns that folder.
+        """
+        path = self.new_version_path(name)
+        for table, rows in tables.items():
+            columns = (partition_by or {}).get(table, [])
+            writer = (rows.hint("rebalance", *columns) if columns else rows).write
+            writer.partitionBy(*columns).parquet(f"{path}/{table}")
+        self._write_props(path, props(path) if callable(props) else props)
+        self.commit(path)
+        return path
+
     def new_version_path(self, name: str) -> str:
         """A fresh folder for a version written by several steps; see :meth:`commit`."""
         return f"{self.table_dir(name)}/{self.new_version()}"

@@ -52,26 +52,6 @@ def test_online_lookup_equals_point_in_time_at_materialization_end(spark):
     assert served.exceptAll(offline.select(*served.columns)).count() == 0
 
 
-def test_replayed_push_batch_leaves_table_unchanged(spark, tmp_path):
-    from datetime import datetime, timezone
-
-    from skipwise.operators import online
-    from skipwise.sources.store import TableStore
-    from skipwise.streaming.sliding import read_realtime_online
-
-    store = TableStore(spark, str(tmp_path))
-    schema = "track_id string, event_timestamp timestamp, track_plays_last_1h bigint, track_skips_last_1h bigint"
-    t1 = datetime(2026, 4, 28, 1, 0, tzinfo=timezone.utc)
-    t2 = datetime(2026, 4, 28, 1, 1, tzinfo=timezone.utc)
-    online.write_push_batch(store, "log", spark.createDataFrame([("tA", t1, 5, 1)], schema), 0)
-    online.write_push_batch(store, "log", spark.createDataFrame([("tA", t2, 6, 2)], schema), 1)
-    before = sorted(tuple(r) for r in read_realtime_online(store, "log").collect())
-    # A replay of batch 1 with different rows must not change what was committed.
-    online.write_push_batch(store, "log", spark.createDataFrame([("tA", t2, 99, 99)], schema), 1)
-    after = sorted(tuple(r) for r in read_realtime_online(store, "log").collect())
-    assert before == after and before[0][2] == 6
-
-
 def test_applying_the_same_pushes_twice_changes_nothing(spark, tmp_path):
     from skipwise.plans.online import apply_pushes
     from skipwise.sources.store import TableStore

@@ -9,6 +9,7 @@ recur across many pages with different content are deleted.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +41,11 @@ DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related respond share "
     "sharing sidebar social sponsored subscribe".split())
+#: Words that may stand beside those in the name of a part to leave out. Inside the story, names with
+#: other words, such as related-work, say what the text is about.
+PART_WORDS = frozenset(
+    "area articles bar block body box button buttons container content form inner item items link links list media outer "
+    "posts section signup slot stories thread top bottom unit widget wrap wrapper".split())
 #: Class names on the page as a whole describe it, not a part to leave out.
 WHOLE = frozenset({"html", "body", "article", "main"})
 #: Ways to leave an element out: for its name, role or as a form, unless it holds the main content; or in any case.
@@ -47,14 +53,27 @@ BY_NAME, ALWAYS = 1, 2
 NAME = re.compile(r"[A-Za-z0-9]+")
 
 
+def names_part(tag: str, given: dict[str, str | None], in_story: bool) -> bool:
+    """Whether an element's class or id names a part of the page that isn't the story.
+
+    Inside the story all words of a name must do so, and the id of running text is only an anchor.
+    """
+    names = f"{given.get('class') or ''} {'' if in_story and tag in FLOW else given.get('id') or ''}".lower()
+    if DROPPED_NAMES.isdisjoint(NAME.findall(names)):
+        return False
+    return not in_story or any(
+        not DROPPED_NAMES.isdisjoint(words) and all(w in DROPPED_NAMES or w in PART_WORDS or w.isdigit() for w in words)
+        for words in map(NAME.findall, names.split()))
+
+
 class Element:
-    __slots__ = ("tag", "parent", "reason", "dropped", "region", "digest", "subtree", "size")
+    __slots__ = ("tag", "parent", "reason", "dropped", "region", "digest", "subtree", "size", "template")
 
     def __init__(self, tag: str, parent: Element | None, reason: int, region: int, name: str):
         self.tag, self.parent, self.reason, self.region = tag, parent, reason, region
         self.dropped = max(parent.dropped if parent else 0, 0 if tag in WHOLE else reason)
         self.digest = xxhash.xxh64(f"{tag} {name}")
-        self.subtree, self.size = 0, 0
+        self.subtree, self.size, self.template = 0, 0, False
 
 
 class Page(HTMLParser):
@@ -67,7 +86,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.top = Element("", None, 0, 0, "")
         self.open, self.elements, self.blocks, self.pending = [self.top], [], [], []
-        self.contents = []
+        self.contents, self.open_tags = [], Counter()
         self.feed(html)
         self.close()
         while len(self.open) > 1:
@@ -107,6 +126,7 @@ class Page(HTMLParser):
     def _end(self) -> None:
         self._break()
         element = self.open.pop()
+        self.open_tags[element.tag] -= 1
         element.subtree = element.digest.intdigest() - (1 << 63)
         element.parent.digest.update(element.digest.digest())
         element.parent.size += element.size
@@ -121,7 +141,7 @@ class Page(HTMLParser):
         reason = 0
         if "hidden" in given or given.get("aria-hidden") == "true":
             reason = ALWAYS
-        elif tag == "form" or given.get("role") in DROPPED_ROLES or not DROPPED_NAMES.isdisjoint(NAME.findall(name.lower())):
+        elif tag == "form" or given.get("role") in DROPPED_ROLES or names_part(tag, given, self.open[-1].region > 0):
             reason = BY_NAME
         if tag in INLINE and not reason:
             return
@@ -140,9 +160,12 @@ class Page(HTMLParser):
         if main or tag == "article":
             self.contents.append(element)
         self.open.append(element)
+        self.open_tags[tag] += 1
         self.elements.append(element)
 
     def _close_open(self, tags, scope) -> None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 while len(self.open) > i:
@@ -152,7 +175,7 @@ class Page(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if any(e.tag == tag for e in self.open):
+        if self.open_tags[tag]:
             while self.open[-1].tag != tag:
                 self._end()
             self._end()
@@ -178,7 +201,9 @@ class Page(HTMLParser):
         return {e.subtree for e in self.elements if e.size and removable(e)}
 
     def main_text(self, templates: set[int]) -> str:
-        return "\n".join(text for text, e in self.main_blocks() if not inside(e, templates))
+        for e in self.elements:  # parents come first
+            e.template = e.parent.template or e.subtree in templates and removable(e)
+        return "\n".join(text for text, e in self.main_blocks() if not e.template)
 
 
 def removable(element: Element) -> bool:
@@ -188,14 +213,6 @@ def removable(element: Element) -> bool:
     return element.tag not in {"html", "body", "main"}
 
 
-def inside(element: Element | None, templates: set[int]) -> bool:
-    while element is not None:
-        if element.subtree in templates and removable(element):
-            return True
-        element = element.parent
-    return False
-
-
 def site_templates(pages: DataFrame, min_pages: int) -> DataFrame:
     """Rows (page_id, _templates): hashes of the template subtrees that each page has.
 

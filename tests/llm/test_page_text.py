@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from skipwise.llm.page_text import Page, extract_main_text
@@ -34,6 +35,23 @@ def test_wrappers_of_the_story_stay_whatever_their_name():
     assert Page(f"<div hidden>{story}</div><p>b</p>").main_text(set()) == "b"
 
 
+def test_names_of_sections_do_not_drop_them_from_the_story():
+    kept = ("<section id='related-work'><h2>Related work</h2><p>a</p></section><h2 id='social-impact'>Social impact</h2>"
+            "<h3 id=cookies>Cookies</h3><p id='ad-2'>b</p><div class='share-prices'>c</div>")
+    gone = ("<section id='comments'><p>x</p></section><div class='comment-list 1'>x</div><div class='ad'>x</div><p class='ad-slot'>x</p>"
+            "<ul class='social-links'><li>x</ul><div id='related-posts'>x</div><form>x</form><div class='post newsletter'>x</div>")
+    for around in ("article", "main"):
+        page = Page(f"<body><{around}><p>Text</p>{kept}{gone}</{around}></body>")
+        assert page.main_text(set()) == "Text\nRelated work\na\nSocial impact\nCookies\nb\nc"
+
+
+def test_deep_pages_take_linear_time():
+    began = time.process_time()
+    deep = Page("<div>" * 8000 + "<p>a" * 8000)
+    assert deep.main_text({0}).count("a") == 8000
+    assert time.process_time() - began < 3
+
+
 def test_a_small_article_does_not_replace_the_story():
     card = "<article>Read next</article>"
     assert Page(f"<main><p>The whole story stands here</p>{card}</main>").main_text(set()) == "The whole story stands here\nRead next"

@@ -163,31 +163,33 @@ def _batches(rows: Iterator[tuple], names: list[str], kinds: list[pa.DataType])
 
 
 def _number_segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Rows with ``part``, which grows by one every ``size`` rows and from each partition to the next."""
-    first, seen = TaskContext.get().partitionId() << 40, 0
+    """Rows with ``position``, which grows from row to row and partition to partition, and ``part``, one for ``size`` rows."""
+    seen = TaskContext.get().partitionId() << 40
     for batch in batches:
-        yield batch.append_column("part", pa.array(first + (seen + np.arange(batch.num_rows)) // size))
+        position = seen + np.arange(batch.num_rows)
+        yield batch.append_column("position", pa.array(position)).append_column("part", pa.array(position // size))
         seen += batch.num_rows
 
 
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """One row for each turn of ``turns`` (conv_id, turn, role, text): its repaired role and rendered text.
 
-    Columns: conv_id, turn, new_role, action (keep, relabel or merge), n_inserted
+    Columns: conv_id, turn, position, new_role, action (keep, relabel or merge), n_inserted
     (empty turns put in front) and rendered. The rendered parts of a conversation,
-    in the order of turn, role and text, make up its training text. Turns without a
-    number come last, an unknown role takes whichever fits, a null text is empty,
+    in the order of position, make up its training text. Turns of one number are taken
+    as system, user, assistant, those without a number come last, an unknown role takes whichever fits, a null text is empty,
     and repeated turns of one role merge. Rows without a conv_id form one
     conversation.
     """
     shared_dir(turns.sparkSession)
-    place = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role")]
+    known = F.create_map(*(F.lit(x) for item in ROLE_NAMES.items() for x in item))
+    place = [F.col("conv_id"), F.col("turn").asc_nulls_last(), known[F.lower(F.trim("role"))].asc_nulls_last(), F.col("role")]
     # Saved, since ranges drawn anew could cut the segments elsewhere.
     rows = (turns.select("conv_id", "turn", "role", "text")
             .repartitionByRange(*place, F.substring("text", 1, RANGE_CHARS)).sortWithinPartitions(*place, "text")
             .mapInArrow(partial(_number_segments, size=SEGMENT_TURNS),
-                        "conv_id long, turn long, role string, text string, part long")
-            .select("conv_id", "part", "turn", "role", "text").checkpoint())
+                        "conv_id long, turn long, role string, text string, position long, part long")
+            .select("conv_id", "part", "turn", "role", "text", "position").checkpoint())
 
     def summarise(batches):
         found = ((*key, segment_costs([role_state(r[3]) for r in own]))
@@ -207,17 +209,17 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         def repaired():
             for (conv, _), own in groupby(_rows(batches), lambda r: r[:2]):
                 own = list(own)
-                before, after, first, last = own[0][5:]
+                before, after, first, last = own[0][6:]
                 fixed = repair([role_state(r[3]) for r in own], before, after)
                 parts = render(fixed, [r[4] or "" for r in own], first, last)
                 for row, (role, action, inserted), text in zip(own, fixed, parts, strict=True):
-                    yield conv, row[2], STATES[role], action, len(inserted), text
-        return _batches(repaired(), ["conv_id", "turn", "new_role", "action", "n_inserted", "rendered"],
-                        [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string()])
+                    yield conv, row[2], row[5], STATES[role], action, len(inserted), text
+        return _batches(repaired(), ["conv_id", "turn", "position", "new_role", "action", "n_inserted", "rendered"],
+                        [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string()])
 
     costs = rows.mapInArrow(summarise, "conv_id long, part long, costs array<double>")
     states = costs.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
         choose, "conv long, segment long, before int, after int, first boolean, last boolean")
     joined = rows.join(states, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("segment")))
-    return (joined.drop("conv", "segment").repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *place[1:], "text")
-            .mapInArrow(finish, "conv_id long, turn long, new_role string, action string, n_inserted int, rendered string"))
+    return (joined.drop("conv", "segment").repartition("conv_id", "part").sortWithinPartitions("conv_id", "position")
+            .mapInArrow(finish, "conv_id long, turn long, position long, new_role string, action string, n_inserted int, rendered string"))

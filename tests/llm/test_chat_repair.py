@@ -86,3 +86,25 @@ def test_segments_are_short_whatever_the_turn_numbers(spark, monkeypatch):
         parts = [r["rendered"] for r in got if r["conv_id"] == conv]
         assert sum(p.endswith("<|im_end|>\n") for p in parts) == 1
         assert sorted(re.findall(r"\[\d+\]", "".join(parts))) == sorted(f"[{i}]" for i in range(90))
+
+
+def test_tied_turns_join_by_position(spark):
+    # Chat turns made up for the test.
+    rows = [(1, 0, "assistant", "an answer"), (1, 0, "Human", "a question"), (1, None, "gpt", "z"), (1, None, "user", "y"),
+            (2, 3, "assistant", "a"), (2, 3, "system", "b"), (2, 3, "user", "c")]
+    got = chat.repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for conv, words in ((1, ["a question", "an answer", "y", "z"]), (2, ["b", "c", "a"])):
+        own = sorted((r for r in got if r["conv_id"] == conv), key=lambda r: r["position"])
+        assert all(r["action"] == "keep" and r["n_inserted"] == 0 for r in own)
+        text = "".join(r["rendered"] for r in own)
+        assert legal(text) and [part.split("\n")[1].removesuffix("<|im_end|>") for part in text.split("<|im_start|>")[1:]] == words
+
+
+def test_parts_of_every_given_conversation_join_to_a_legal_one(spark):
+    import os
+
+    turns = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "conversations.parquet"))
+    whole = {}
+    for row in sorted(chat.repair_conversations(turns).collect(), key=lambda r: r["position"]):
+        whole[row["conv_id"]] = whole.get(row["conv_id"], "") + row["rendered"]
+    assert all(map(legal, whole.values())) and len(whole) == turns.select("conv_id").distinct().count()

@@ -35,6 +35,8 @@ MATCH = 100
 GRAM = 24
 GRAM_BITS = 48
 STARTS_AT_ONCE = 1 << 20
+#: Low bits of a hash that give way to a position; the same in every piece, so that equal windows choose alike.
+POSITION_BITS = 21
 BLOCK_TEXT_BYTES = 4 << 20
 #: A gram with more runs is crowded. A block is shorter than two windows, so other grams have less than BLOCK_TEXT_BYTES.
 CROWD_RUNS = BLOCK_TEXT_BYTES // (2 * MATCH)
@@ -67,7 +69,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of the anchor of each window: its first gram of the smallest hash."""
     grams = gram_hashes(data)
-    at = np.uint64(len(grams).bit_length())
+    at = np.uint64(POSITION_BITS)
     least = grams >> at << at | np.arange(len(grams), dtype=np.uint64)
     width, want = 1, MATCH - GRAM + 1
     while 2 * width <= want:

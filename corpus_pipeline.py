@@ -21,14 +21,28 @@ from skipwise.llm.suffix_dedup import remove_repeats
 from skipwise.session import shared_dir
 
 
+#: What the operators read of a document; its other columns are set aside while they run.
+READ = ("doc_id", "text", "source")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no operator reads in one struct, so that none can replace them."""
+    return docs.select(*READ, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in READ)).alias("_aside"))
+
+
+def as_before(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from an operator's result, and no others."""
+    return result.select(*(c if c in READ else F.col(f"_aside.`{c}`") for c in docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base limits and every quality rule."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    return as_before(judge_quality(set_aside(docs)).where("kept"), docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-copy group."""
-    return keep_one_per_component(docs).select(docs.columns)
+    return as_before(keep_one_per_component(set_aside(docs)), docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +50,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A cut may fall inside a character; what is left of that character goes too.
     """
-    left = remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = remove_repeats(set_aside(docs)).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+    return as_before(left, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents replicated to the sources' target weights, in shuffled order."""
-    return mix_sources(docs).select(docs.columns)
+    return as_before(mix_sources(set_aside(docs)), docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ Jobs that maintain stored tables write them below the shared folder named by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -101,15 +102,6 @@ def track_stats_daily_increment(spark: SparkSession, tables_dir: str, day: date
 # -- point-in-time training data ---------------------------------------------------
 
 
-def _views_and_labels(spark: SparkSession, tables_dir: str):
-    """Lazy views and labels; each reads only the rows and columns it needs."""
-    from skipwise.sources.plays import labels
-
-    plays = read_table(spark, tables_dir, "plays")
-    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
-    return rows, labels(plays)
-
-
 @contextmanager
 def _shared_views_and_labels(spark: SparkSession, tables_dir: str):
     """Views and labels from one persisted deduplication of the plays, for jobs
@@ -125,23 +117,28 @@ def _shared_views_and_labels(spark: SparkSession, tables_dir: str):
         events.unpersist()
 
 
+def _from_shared_views(spark: SparkSession, tables_dir: str, name: str,
+                       build: Callable[[dict[str, DataFrame], DataFrame], DataFrame]) -> DataFrame:
+    """``build(views, labels)``, run over one deduplication of the plays and written as table ``name``."""
+    store = _setup(spark)
+    with _shared_views_and_labels(spark, tables_dir) as (rows, lab):
+        path = store.publish(build(rows, lab), name)
+    return spark.read.parquet(path)
+
+
 def training_set_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the point-in-time training set, write it, and return the written table."""
     from skipwise.plans import training
 
-    store = _setup(spark)
-    with _shared_views_and_labels(spark, tables_dir) as (rows, lab):
-        path = store.publish(training.training_set(lab, rows), "training_set")
-    return spark.read.parquet(path)
+    return _from_shared_views(spark, tables_dir, "training_set", lambda rows, lab: training.training_set(lab, rows))
 
 
 def capped_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows for the 10,000 labels with the smallest event ids."""
     from skipwise.plans import training
 
-    _setup(spark)
-    rows, lab = _views_and_labels(spark, tables_dir)
-    return training.training_set(training.capped(lab), rows)
+    return _from_shared_views(spark, tables_dir, "capped_training_set",
+                              lambda rows, lab: training.training_set(training.capped(lab), rows))
 
 
 def user_skip_rate_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,19 +165,18 @@ def request_point_in_time_features(spark: SparkSession, tables_dir: str) -> Data
     """Scoring requests with the offline features as they stood at request time."""
     from skipwise.plans import training
 
-    _setup(spark)
-    plays = read_table(spark, tables_dir, "plays")
-    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
-    return training.request_features(read_table(spark, tables_dir, "predict_requests"), rows)
+    requests = read_table(spark, tables_dir, "predict_requests")
+    return _from_shared_views(spark, tables_dir, "request_features",
+                              lambda rows, _: training.request_features(requests, rows))
 
 
 def feature_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of labels per day that found each view's row within its time to live."""
     from skipwise.plans import training
 
-    _setup(spark)
-    rows, lab = _views_and_labels(spark, tables_dir)
-    return training.coverage_by_day(training.training_set(lab, rows, keep_matches=True))
+    return _from_shared_views(
+        spark, tables_dir, "feature_coverage",
+        lambda rows, lab: training.coverage_by_day(training.training_set(lab, rows, keep_matches=True)))
 
 
 # -- ingestion ------------------------------------------------------------------------
@@ -295,11 +291,9 @@ def live_feature_serving(spark: SparkSession, tables_dir: str, log: PushLog) ->
     """Features served to each request: daily ones as of its time, and the windows a stream pushed to ``log``."""
     from skipwise.plans.online import live_features
 
-    store = _setup(spark)
-    with _shared_views_and_labels(spark, tables_dir) as (rows, _):
-        served = live_features(read_table(spark, tables_dir, "predict_requests"), rows, log.history())
-        path = store.publish(served, "served_live")
-    return spark.read.parquet(path)
+    requests = read_table(spark, tables_dir, "predict_requests")
+    return _from_shared_views(spark, tables_dir, "served_live",
+                              lambda rows, _: live_features(requests, rows, log.history()))
 
 
 def archive_to_online_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,10 +335,10 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training row as the model's fixed-order vector of eleven floats and a 0/1 label."""
     from skipwise.plans import model, training
 
-    _setup(spark)
     service = _service(spark, tables_dir)
-    rows, lab = _views_and_labels(spark, tables_dir)
-    return model.training_vectors(training.training_set(lab, rows), service.feature_names)
+    return _from_shared_views(
+        spark, tables_dir, "feature_vectors",
+        lambda rows, lab: model.training_vectors(training.training_set(lab, rows), service.feature_names))
 
 
 def _train(spark: SparkSession, tables_dir: str, store: TableStore):
@@ -381,11 +375,9 @@ def skip_model_holdout(spark: SparkSession, tables_dir: str, cutoff: datetime =
 
     store = _setup(spark)
     service = _service(spark, tables_dir)
-    with _shared_views_and_labels(spark, tables_dir) as (rows, lab):
-        path = store.publish(
-            model.training_vectors(training.training_set(lab, rows), service.feature_names, ["event_timestamp"]),
-            "holdout/vectors")
-    vectors = spark.read.parquet(path)
+    vectors = _from_shared_views(
+        spark, tables_dir, "holdout/vectors", lambda rows, lab: model.training_vectors(
+            training.training_set(lab, rows), service.feature_names, ["event_timestamp"]))
     older = vectors.where(F.col("event_timestamp") < F.lit(cutoff))
     share = older.agg(F.avg("label")).first()[0]
     fitted = model.fit(older)
@@ -443,22 +435,19 @@ def served_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of each stored feature as served versus in training."""
     from skipwise.plans import monitoring, training
 
-    _setup(spark)
-    rows, lab = _views_and_labels(spark, tables_dir)
-    return monitoring.drift_quantiles(
-        read_table(spark, tables_dir, "served_features"), training.training_set(lab, rows)
-    )
+    served = read_table(spark, tables_dir, "served_features")
+    return _from_shared_views(spark, tables_dir, "feature_drift",
+                              lambda rows, lab: monitoring.drift_quantiles(served, training.training_set(lab, rows)))
 
 
 def training_serving_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature, how often served values differ from their point-in-time values."""
     from skipwise.plans import monitoring
 
-    _setup(spark)
     service = _service(spark, tables_dir)
-    plays = read_table(spark, tables_dir, "plays")
-    rows = views.build_views(plays, read_table(spark, tables_dir, "genre_codes"))
-    return monitoring.skew_report(read_table(spark, tables_dir, "served_features"), rows, service)
+    served = read_table(spark, tables_dir, "served_features")
+    return _from_shared_views(spark, tables_dir, "serving_skew",
+                              lambda rows, _: monitoring.skew_report(served, rows, service))
 
 
 def hourly_feature_definition_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,8 +44,7 @@ def test_model_beats_constant_and_reloads(spark, tmp_path):
     from skipwise.session import store_root
     from skipwise.sources.store import TableStore
 
-    rows, lab = jobs._views_and_labels(spark, TINY)
-    vectors = model.training_vectors(training.training_set(lab, rows), list(training.feature_columns()))
+    vectors = jobs.feature_vectors(spark, TINY)
     fitted = model.fit(vectors, max_iter=10)
     store = TableStore(spark, store_root(spark))
     path = model.save(store, fitted, list(training.feature_columns()), TINY)

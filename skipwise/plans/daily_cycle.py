@@ -22,11 +22,17 @@ def merged_history(plays: DataFrame, messages: DataFrame) -> DataFrame:
 
     A play counts as known whether it is usable or not, so a message never replaces it.
     """
+    return history_with_arrival(plays, messages).select(*PLAY_COLUMNS)
+
+
+def history_with_arrival(plays: DataFrame, messages: DataFrame) -> DataFrame:
+    """:func:`merged_history` with ``arrived_at``, when the message came in (null for plays)."""
     decoded = accepted(decode_plays(messages, keep=ARRIVAL), [*ARRIVAL, *PLAY_COLUMNS])
+    fields = [c for c in PLAY_COLUMNS if c != "event_id"]
     first = decoded.groupBy("event_id").agg(
-        F.min_by(F.struct(*(c for c in PLAY_COLUMNS if c != "event_id")), F.struct(*ARRIVAL)).alias("__play"))
+        F.min_by(F.struct(*fields, F.col("broker_ts").alias("arrived_at")), F.struct(*ARRIVAL)).alias("__play"))
     new = first.join(plays.select("event_id").distinct(), "event_id", "left_anti").select("event_id", "__play.*")
-    return plays.select(*PLAY_COLUMNS).unionByName(new)
+    return plays.select(*PLAY_COLUMNS, F.lit(None).cast("timestamp").alias("arrived_at")).unionByName(new)
 
 
 def refresh_daily_tables(store: TableStore, plays: DataFrame, genre_codes: DataFrame,

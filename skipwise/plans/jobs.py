@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
 
@@ -19,7 +19,7 @@ from skipwise.definitions import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STAT
 from skipwise.functions.time import utc
 from skipwise.plans import views
 from skipwise.session import store_root, use_utc
-from skipwise.sources.plays import HISTORY_END, HISTORY_START, read_plays
+from skipwise.sources.plays import HISTORY_END, HISTORY_START, read_plays, used_events
 from skipwise.sources.push_log import PushLog
 from skipwise.sources.store import TableStore
 
@@ -154,7 +154,7 @@ def user_skip_rate_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skew_free_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each play with its track's plays and skips in exactly the preceding hour."""
     from skipwise.plans import training
-    from skipwise.sources.plays import labels, used_events
+    from skipwise.sources.plays import labels
 
     _setup(spark)
     plays = read_table(spark, tables_dir, "plays")
@@ -222,7 +222,6 @@ def play_event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_sliding_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track, plays and skips in the hour before every whole minute."""
     from skipwise.operators.snapshots import sliding_hour_counts
-    from skipwise.sources.plays import used_events
 
     _setup(spark)
     events = used_events(read_table(spark, tables_dir, "plays"), ["track_id"], ["skipped"])
@@ -307,6 +306,26 @@ def archive_to_online_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return refresh_daily_tables(store, spark.read.parquet(path), read_table(spark, tables_dir, "genre_codes"))
 
 
+def late_play_repair(spark: SparkSession, tables_dir: str, delay: timedelta | None = None) -> DataFrame:
+    """Correct the stored feature rows that were computed before all their plays had arrived; return them."""
+    from skipwise.plans import late_plays
+    from skipwise.plans.daily_cycle import history_with_arrival
+
+    store = _setup(spark)
+    history = history_with_arrival(read_table(spark, tables_dir, "plays"), read_table(spark, tables_dir, "play_messages"))
+    events = used_events(history, [], [*views.SHARED_COLUMNS, "arrived_at"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = late_plays.repaired_rows(events, read_table(spark, tables_dir, "genre_codes"),
+                                        late_plays.COMPUTE_DELAY if delay is None else delay)
+        repaired = spark.read.schema(rows.schema).parquet(store.publish(rows, "late_play_repairs"))
+    finally:
+        events.unpersist()
+    for view in SKIP_V1.stored_views:
+        own = repaired.where(F.col("view_name") == view.name).withColumnRenamed("entity_id", view.entity_key)
+        views.replace_rows(store, view, own.select(*view.columns))
+    return repaired
+
+
 def _online_tables(spark: SparkSession, tables_dir: str):
     from skipwise.plans.online import online_tables
 
@@ -414,6 +433,16 @@ def batch_skip_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("request_id", "request_ts_epoch", "p_skip")
 
 
+def listener_track_ranking(spark: SparkSession, tables_dir: str, at: datetime = HISTORY_END, tracks: int = 100) -> DataFrame:
+    """The most played tracks at ``at``, ranked for every active listener by the model's skip probability."""
+    from skipwise.plans import ranking
+
+    store = _setup(spark)
+    fitted, order = _model_for(spark, tables_dir, store)
+    return _from_shared_views(spark, tables_dir, "track_ranking",
+                              lambda rows, _: ranking.rank_tracks(rows, fitted, order, at, tracks))
+
+
 def served_score_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged score with the play that followed; writes the calibration and training tables."""
     from skipwise.plans import outcomes
@@ -450,11 +479,21 @@ def training_serving_skew_report(spark: SparkSession, tables_dir: str) -> DataFr
                               lambda rows, _: monitoring.skew_report(served, rows, service))
 
 
+def served_feature_skew_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged line and view, whether the served values were right, missing, out of date or something else."""
+    from skipwise.plans import monitoring
+
+    service = _service(spark, tables_dir)
+    served = read_table(spark, tables_dir, "served_features")
+    return _from_shared_views(spark, tables_dir, "serving_skew_causes",
+                              lambda rows, _: monitoring.skew_causes(served, rows, service))
+
+
 def hourly_feature_definition_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the gap between the clock-hour play count used in training and
     the exact last-hour count served by the streaming feature."""
     from skipwise.plans import training
-    from skipwise.sources.plays import labels, used_events
+    from skipwise.sources.plays import labels
 
     _setup(spark)
     plays = read_table(spark, tables_dir, "plays")

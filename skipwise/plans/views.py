@@ -33,6 +33,8 @@ from skipwise.sources.store import TableStore
 # Stored tables are partitioned by snapshot date, so one day can be replaced
 # and as-of readers prune by date.
 PARTITION_COL = "snapshot_date"
+#: Days of plays that a row of ``user_stats`` covers.
+USER_DAYS = 7
 
 
 def user_stats_from_events(events: DataFrame, bounds_from: DataFrame | None = None) -> DataFrame:
@@ -42,7 +44,7 @@ def user_stats_from_events(events: DataFrame, bounds_from: DataFrame | None = No
     in-range rows before deduplication keeps the range scan shuffle-free.
     """
     snaps = snapshots.trailing_snapshots(
-        events.where(F.col("user_id").isNotNull()), "user_id", window_days=7, offset_days=7,
+        events.where(F.col("user_id").isNotNull()), "user_id", window_days=USER_DAYS, offset_days=USER_DAYS,
         bounds_from=None if bounds_from is None else bounds_from.where(F.col("user_id").isNotNull()),
     )
     return snaps.select(
@@ -190,6 +192,20 @@ def replace_snapshot(store: TableStore, view: FeatureView, rows: DataFrame, day:
     return read_stored_view(store, view).where(F.to_date(TS) == F.lit(day))
 
 
+def replace_rows(store: TableStore, view: FeatureView, rows: DataFrame) -> None:
+    """Store ``rows`` in place of those with the same key and time, or beside them; all others stay.
+
+    Only the days that ``rows`` touch are rewritten. ``rows`` must be a written
+    table: it is read more than once.
+    """
+    new = _with_partition(conform(rows, view))
+    if store.exists(view.name):
+        same_days = store.read(view.name, stored_schema(view)).join(
+            new.select(PARTITION_COL).distinct(), PARTITION_COL, "left_semi")
+        new = same_days.join(new, [view.entity_key, TS], "left_anti").unionByName(new)
+    store.replace_partitions(new, view.name, PARTITION_COL)
+
+
 def user_stats_at(plays: DataFrame, day: date, start: datetime = HISTORY_START,
                   end: datetime = HISTORY_END) -> DataFrame:
     """``user_stats`` rows for the single snapshot at ``day`` 00:00 UTC.

@@ -178,3 +178,15 @@ class TableStore:
             return self.publish(df, name, partition_by=[column])
         df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")
         return path
+
+    def replace_partitions(self, df: DataFrame, name: str, column: str) -> str:
+        """Overwrite each partition of the current version that ``df`` has rows for; others stay untouched.
+
+        ``df`` may read those partitions: they are swapped once all of it is written.
+        """
+        path = self.current_path(name)
+        if path is None:
+            return self.publish(df, name, partition_by=[column])
+        writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(path)
+        return path

@@ -91,11 +91,15 @@ def user_stats_daily_increment(spark: SparkSession, tables_dir: str, day: date =
 
 
 def track_stats_daily_increment(spark: SparkSession, tables_dir: str, day: date = INCREMENT_DAY) -> DataFrame:
-    """Compute the ``track_stats`` snapshot of one day and replace that day in the store."""
+    """Compute the ``track_stats`` snapshot of one day and replace that day in the store.
+
+    Lifetime totals are kept in the store, so a daily run reads only new plays.
+    """
+    from skipwise.plans import lifetime
+
     store = _setup(spark)
-    rows = views.track_stats_at(
-        read_table(spark, tables_dir, "plays"), read_table(spark, tables_dir, "genre_codes"), day
-    )
+    totals = lifetime.totals_before(store, f"{tables_dir}/plays.parquet", day)
+    rows = views.track_stats_from_totals(totals, read_table(spark, tables_dir, "genre_codes"), day)
     return views.replace_snapshot(store, TRACK_STATS, rows, day)
 
 

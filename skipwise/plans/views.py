@@ -9,7 +9,7 @@ clock hour, stamped with the hour's end.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -232,35 +232,23 @@ def user_stats_at(plays: DataFrame, day: date, start: datetime = HISTORY_START,
     )
 
 
-def track_stats_at(plays: DataFrame, genre_codes: DataFrame, day: date,
-                   start: datetime = HISTORY_START, end: datetime = HISTORY_END) -> DataFrame:
+def track_stats_from_totals(totals: DataFrame, genre_codes: DataFrame, day: date) -> DataFrame:
     """``track_stats`` rows for the single snapshot at ``day`` 00:00 UTC.
 
-    Lifetime totals cover every used event before ``day``. The genre mode is a
-    count per (track, genre) followed by a minimum of ``(-count, genre)`` per
-    track, both combined map-side.
+    ``totals`` holds the plays and skips before then per track and genre. The
+    genre mode is a minimum of ``(-plays, genre)`` per track, combined map-side.
     """
-    events = used_events(plays, ["track_id"], ["skipped", "genre"], start, end)
-    t = datetime(day.year, day.month, day.day, tzinfo=start.tzinfo)
-    bounds = plays.where(
-        (F.col(TS) >= F.lit(start)) & (F.col(TS) < F.lit(end)) & F.col("track_id").isNotNull()
-    )
-    lo = F.date_add(F.min(F.to_date(TS)), 1)
-    hi = F.max(F.to_date(TS))
-    in_spine = bounds.select((F.lit(day) >= lo) & (F.lit(day) <= hi)).scalar()
-    before = events.where(F.col(TS) < F.lit(t))
-    per_genre = before.groupBy("track_id", "genre").agg(*measures.play_partials(played_ms=None))
-    per_track = per_genre.groupBy("track_id").agg(
+    per_track = totals.groupBy("track_id").agg(
         F.sum("plays").alias("plays"),
         F.sum("skips").alias("skips"),
         F.min(F.when(F.col("genre").isNotNull(), F.struct(-F.col("plays"), F.col("genre"))))
         .getField("genre")
         .alias("genre"),
-    ).where(in_spine)
+    )
     coded = encode_category(per_track, "genre", genre_codes, out="genre")
     return coded.select(
         "track_id",
-        F.lit(t).alias(TS),
+        F.lit(datetime(day.year, day.month, day.day, tzinfo=timezone.utc)).alias(TS),
         F.col("plays").alias("track_lifetime_plays"),
         measures.skip_rate().alias("track_lifetime_skip_rate"),
         "genre",

@@ -44,6 +44,13 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PLAY_SCHEMA.fields])
 
 
+def read_plays_with_file_time(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_plays` with ``written_at``, when the row's file was written; filters on it skip whole files."""
+    raw = spark.read.parquet(path)
+    fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in PLAY_SCHEMA.fields]
+    return raw.select(*fields, F.col("_metadata.file_modification_time").alias("written_at"))
+
+
 def in_range(ts: str, start: datetime, end: datetime) -> Column:
     return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
 

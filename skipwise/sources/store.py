@@ -34,13 +34,13 @@ class TableStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, p
 
-    def _exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
     def committed(self, folder: str) -> bool:
         """Whether a folder written by Spark holds a completed write."""
-        return self._exists(f"{folder}/{SUCCESS}")
+        return self.path_exists(f"{folder}/{SUCCESS}")
 
     def write_once(self, df: DataFrame, folder: str) -> bool:
         """Write ``df`` to ``folder`` unless a completed write is already there.

@@ -489,8 +489,13 @@ def served_feature_skew_causes(spark: SparkSession, tables_dir: str) -> DataFram
 
     service = _service(spark, tables_dir)
     served = read_table(spark, tables_dir, "served_features")
+    store = _setup(spark)
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(store.publish(rows, f"skew_causes_input/{name}"))
+
     return _from_shared_views(spark, tables_dir, "serving_skew_causes",
-                              lambda rows, _: monitoring.skew_causes(served, rows, service))
+                              lambda rows, _: monitoring.skew_causes(served, rows, service, keep=keep))
 
 
 def hourly_feature_definition_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

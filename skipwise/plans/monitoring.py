@@ -3,6 +3,7 @@ skew of logged features against their point-in-time values."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -91,14 +92,19 @@ def skew_report(served: DataFrame, view_rows: dict[str, DataFrame], service: Ser
 
 
 def skew_causes(served: DataFrame, view_rows: dict[str, DataFrame], service: Service = SKIP_V1,
-                start: datetime = HISTORY_START, end: datetime = HISTORY_END, rel_tol: float = 1e-6) -> DataFrame:
+                start: datetime = HISTORY_START, end: datetime = HISTORY_END, rel_tol: float = 1e-6,
+                keep: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> DataFrame:
     """Why each logged line was served the values it was, one row per line and view.
 
     ``none``: the values are those known at request time. ``missing``: all are null.
     ``stale``: they are those of an older row of the same key. ``other``: they match
     no row. ``served_ts`` is the time of the row that was served, where one is found.
     ``start`` and ``end`` bound the times of the view rows.
+
+    The views and the judged lines are each used several times. ``keep(rows, name)``
+    may write them and return the written table, so that they are computed once.
     """
+    view_rows = {v.name: keep(view_rows[v.name], v.name) for v in service.stored_views}
     lines = served.dropDuplicates(["request_id"]).select(
         "request_id", "user_id", "track_id", "request_ts_epoch", F.col("features").alias("__served")
     ).withColumn("__t", from_epoch_seconds("request_ts_epoch"))
@@ -112,7 +118,8 @@ def skew_causes(served: DataFrame, view_rows: dict[str, DataFrame], service: Ser
         causes.append(F.struct(
             F.lit(view.name).alias("view_name"), known.alias("expected_ts"),
             F.when(right, "none").when(missing, "missing").alias("cause")))
-    judged = expected.select(*lines.columns, F.explode(F.array(*causes)).alias("__c")).select(*lines.columns, "__c.*")
+    judged = keep(expected.select(*lines.columns, F.array(*causes).alias("__c")), "judged").select(
+        *lines.columns, F.inline("__c"))
     found = None
     for view in service.stored_views:
         open_lines = judged.where(F.col("cause").isNull() & (F.col("view_name") == view.name))
@@ -130,20 +137,19 @@ def _newest_equal(lines: DataFrame, rows: DataFrame, view: FeatureView, start: d
                   rel_tol: float) -> DataFrame:
     """Per line, the time of the newest row up to then with its key and served values (``stale_ts``).
 
-    Served values first meet the distinct values of their key, joined on those
-    that compare exactly. An as-of join then finds when these last held, so a
-    value that recurs every hour costs a line no row per hour.
+    The view's rows are first reduced to those whose values were served, joined on
+    the values that compare exactly. An as-of join then finds the newest for each
+    line, so a value that recurs every hour costs a line no row per hour.
     """
     key, names = view.entity_key, view.feature_names
-    values = F.struct(key, *names)
     asked = F.struct(F.col(key), *(F.col(f"__served.{n}").alias(n) for n in names))
     exact = [key, *(f.name for f in view.features if f.dtype not in FLOAT_TYPES)]
     close = [f for f in view.features if f.dtype in FLOAT_TYPES]
-    served = lines.where(F.col(key).isNotNull()).select("request_id", "__t", asked.alias("__asked"))
-    left, right = served.select("__asked").distinct(), rows.select(values.alias("__values")).distinct()
-    same = [F.col(f"__asked.{c}").eqNullSafe(F.col(f"__values.{c}")) for c in exact]
-    same += [~_differ(F.col(f"__asked.{f.name}"), F.col(f"__values.{f.name}"), f.dtype, rel_tol) for f in close]
-    pairs = served.join(left.join(right, same), "__asked").withColumn("__until", F.least("__t", F.lit(end)))
-    side = AsOfSide(rows.select(values.alias("__values"), TS), "__values", (), end - start, "stale_ts")
-    return asof_join(pairs, [side], "__until", RECURRENCE_CELL).groupBy("request_id").agg(
-        F.max("stale_ts").alias("stale_ts")).withColumn("view_name", F.lit(view.name))
+    served = lines.where(F.col(key).isNotNull()).select(
+        "request_id", asked.alias("__asked"), F.least("__t", F.lit(end)).alias("__until"))
+    same = [F.col(f"__asked.{c}").eqNullSafe(F.col(c)) for c in exact]
+    same += [~_differ(F.col(f"__asked.{f.name}"), F.col(f.name), f.dtype, rel_tol) for f in close]
+    equal = rows.join(served.select("__asked").distinct(), same).select("__asked", TS)
+    side = AsOfSide(equal, "__asked", (), end - start, "stale_ts")
+    return asof_join(served, [side], "__until", RECURRENCE_CELL).select(
+        "request_id", "stale_ts", F.lit(view.name).alias("view_name"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skipwise.definitions import TRACK_REALTIME, Service
 from skipwise.plans import jobs, monitoring, reference_sql
+from skipwise.session import store_root
+from skipwise.sources.store import TableStore
 
 
 def test_causes_match(spark, duck):
@@ -35,3 +37,21 @@ def test_each_cause_of_one_view(spark):
         "right": ("none", 40), "nothing": ("missing", None), "old": ("stale", 3), "wrong": ("other", None),
         "half": ("other", None), "no track": ("other", None), "unknown": ("none", None)}
     assert got.count() == len(served)
+
+
+def test_views_and_lines_are_computed_once(spark):
+    """The result reads only what was kept, never the rows behind it again."""
+    store, kept = TableStore(spark, store_root(spark)), []
+    lines = spark.read.parquet(f"{SMALL}/served_features.parquet")
+    view = spark.createDataFrame([], TRACK_REALTIME.schema)
+    service = Service("counts", tuple((TRACK_REALTIME.name, f) for f in TRACK_REALTIME.features),
+                      {TRACK_REALTIME.name: TRACK_REALTIME})
+
+    def keep(rows, name):
+        kept.append(store.publish(rows, f"kept/{name}"))
+        return spark.read.schema(rows.schema).parquet(kept[-1])
+
+    got = monitoring.skew_causes(lines, {TRACK_REALTIME.name: view}, service, keep=keep)
+    assert len(kept) == 2
+    assert got.count() == lines.select("request_id").distinct().count()
+    assert all(any(folder in file for folder in kept) for file in got.inputFiles())

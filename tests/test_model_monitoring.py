@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from frames import SMALL, TINY, assert_frames_match
 from pyspark.sql import functions as F
 
@@ -64,3 +65,13 @@ def test_model_beats_constant_and_reloads(spark, tmp_path):
     model_loss = sum(ll(r["p_skip"], r["label"]) for r in both) / len(both)
     const_loss = sum(ll(base, r["label"]) for r in both) / len(both)
     assert model_loss < const_loss
+
+
+@pytest.mark.parametrize("found", [1, 50])
+def test_boosting_input_is_spread_over_the_cores(spark, found):
+    from skipwise.plans.model import evenly_spread
+
+    cores = spark.sparkContext.defaultParallelism
+    assert evenly_spread(spark.range(0, 200_000, 1, found)).rdd.getNumPartitions() == cores
+    assert evenly_spread(spark.range(0, 30_000, 1, found)).rdd.getNumPartitions() == 2
+    assert evenly_spread(spark.range(0, 0, 1, found)).rdd.getNumPartitions() == 1

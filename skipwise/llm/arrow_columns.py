@@ -39,10 +39,10 @@ def utf8_bytes(column: pa.Array) -> list[bytes | None]:
 
 
 def append_columns(df: DataFrame, text: str, schema: str,
-                   compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+                   compute: Callable[[pa.RecordBatch], list], max_bytes: int = SLICE_BYTES) -> DataFrame:
     """All columns of ``df`` followed by the columns of ``schema``.
 
-    ``compute`` gets slices of at most ``SLICE_BYTES`` of the column ``text`` and returns one
+    ``compute`` gets slices of at most ``max_bytes`` of the column ``text`` and returns one
     list or array for each new column. A column of ``df`` whose name equals a new
     one, in any case, gives way to it.
     """
@@ -56,7 +56,7 @@ def append_columns(df: DataFrame, text: str, schema: str,
 
         kinds = [to_arrow_type(f.dataType) for f in added]
         for batch in batches:
-            for piece in bounded_slices(batch, text):
+            for piece in bounded_slices(batch, text, max_bytes):
                 made = [v.cast(kind) if isinstance(v, pa.Array) else pa.array(v, kind)
                         for v, kind in zip(compute(piece), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([piece.column(f.name) for f in kept] + made, names)

@@ -30,6 +30,8 @@ WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: The fast encoder's split overflows its stack on much longer white space.
 LONG_SPACE = re.compile(r"\s{10000}")
 LINKS_AT_ONCE = 1 << 21
+#: Text aligned at a time; its tokens, groups and links take about fifty times as much memory.
+TEXT_AT_ONCE = 2 << 20
 #: A pair of ids is one number: A's id above this many bits of B's.
 ID_BITS = 20
 #: Id pairs whose counts are sent to every executor; 20 bytes each. Beyond that they are joined.
@@ -222,7 +224,7 @@ def align_tokens(df: DataFrame, definition: str, model: bytes, text: str = "text
         return [v if isinstance(v, pa.Array) else pa.array(v)
                 for v in _aligners[key].align(batch.column(text).to_pylist())]
 
-    return append_columns(df, text, ALIGNED, align)
+    return append_columns(df, text, ALIGNED, align, TEXT_AT_ONCE)
 
 
 def with_link_counts(aligned: DataFrame, max_sent: int = MAX_PAIRS_SENT) -> DataFrame:

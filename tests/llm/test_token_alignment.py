@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
 from skipwise.llm import token_alignment
+from skipwise.llm.arrow_columns import append_columns
 from skipwise.llm.queries import BYTE_LEVEL_TOKENIZER, PIECE_MODEL, piece_model
 from skipwise.llm.token_alignment import ByteLevelIds, align_tokens, common_ends, with_link_counts
 
@@ -88,3 +89,9 @@ def test_fast_ids_equal_the_tokenizers_own(definition):
     assert side.fast is not None
     for text in filter(None, TEXTS):
         assert side.encode(text).tolist() == side.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_are_taken_in_small_slices(spark):
+    frame = spark.range(0, 10, 1, 1).selectExpr("id", "repeat('x', 100) AS text")
+    sizes = append_columns(frame, "text", "n long", lambda batch: [[batch.num_rows] * batch.num_rows], 250)
+    assert [r.n for r in sizes.collect()] == [2] * 10

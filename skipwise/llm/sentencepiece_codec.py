@@ -16,11 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from skipwise.llm.arrow_columns import append_columns
 
 SPACE = "▁"  # stands for a space inside pieces
+#: Text encoded at a time: its ids and spans take several times its size.
+ENCODED_BYTES = 1 << 20
 REPLACEMENT = "�".encode()
 
 
@@ -171,16 +174,19 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text") -> DataFrame:
                 _lists([bounds for _, bounds in found]),
                 _lists([np.append(bounds[1:], bounds[-1]) for _, bounds in found])]
 
-    return append_columns(df, text, "ids array<int>, begins array<int>, ends array<int>", encode)
+    return append_columns(df, text, "ids array<int>, begins array<int>, ends array<int>", encode, ENCODED_BYTES)
 
 
 def decode_pieces(df: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
-    """``df`` with decoded, the text that the library gives back for ``ids``; null ids give an empty text."""
+    """``df`` with decoded, the text that the library gives back for ``ids``; null ids give an empty text.
+
+    Only the ids go through Python, since the other columns may hold long texts and lists.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    def decode(batch: pa.RecordBatch) -> list:
-        lists = batch.column(ids)
+    def decode(lists: pa.Array) -> pa.Array:
         ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-        return [codec_for(shared.value).decode(np.split(lists.flatten().to_numpy(), ends)[:-1])]
+        return pa.array(codec_for(shared.value).decode(np.split(lists.flatten().to_numpy(), ends)[:-1]), pa.string())
 
-    return append_columns(df, ids, "decoded string", decode)
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() != "decoded"]
+    return df.select(*kept, F.arrow_udf(decode, "string")(F.col(f"`{ids}`")).alias("decoded"))

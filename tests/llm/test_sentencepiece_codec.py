@@ -45,3 +45,11 @@ def test_ids_spans_and_decoding(spark):
                 if not library.is_byte(i):
                     assert library.id_to_piece(i) == data[a:b].decode().replace(" ", "▁")
     assert codec.encode_pieces(docs.limit(0), piece_model()).count() == 0
+
+
+def test_only_ids_are_sent_to_be_decoded(spark):
+    docs = spark.createDataFrame([(1, [5, 6], "x" * 100), (2, None, "y")], "doc_id long, ids array<int>, other string")
+    coded = codec.decode_pieces(docs, piece_model())
+    library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
+    assert [r.decoded for r in coded.orderBy("doc_id").collect()] == [library.decode([5, 6]), ""]
+    assert "MapInArrow" not in coded._jdf.queryExecution().toString()
